@@ -504,10 +504,9 @@ def read_archive_records(
         if root.startswith("/"):
             root = "file:" + root
         file_path = F.regexp_replace(F.col("path"), "^" + _regex_quote(root), "")
-    splits = listing.select("path", file_path.alias("file_path"), "length", mode.alias("mode"), *part_cols,
-                            F.posexplode(starts).alias("idx", "start"))
-    splits = splits.withColumn("end", F.when(F.col("mode").isin("plain", "members"),
-                                              F.least(F.col("start") + step, F.col("length")))
+    splits = listing.select("path", file_path.alias("file_path"), "length", "codec", mode.alias("mode"),
+                            *part_cols, F.posexplode(starts).alias("idx", "start"))
+    splits = splits.withColumn("end", F.when(splittable, F.least(F.col("start") + step, F.col("length")))
                                .otherwise(F.col("length"))) \
         .withColumn("split_id", F.xxhash64("path", "start"))
     splits = splits.withColumn("base", F.lit(0).cast("long"))
