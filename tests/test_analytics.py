@@ -179,3 +179,15 @@ def test_top_linked_hosts_ranks(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.linking_hosts, -r.links, r.host) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_captures_per_hour(spark, odd):
+    want = defaultdict(lambda: [0, 0])
+    for r in _distinct_rows(odd, "warc"):
+        d = r["warcDate"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        s = want[(_crawl(r["file_path"]), d, r["warcType"])]
+        s[0] += 1
+        s[1] += len(r["block"])
+    got = {(r.crawl, r.hour, r.warcType): [r.records, r.block_bytes]
+           for r in captures.captures_per_hour(spark, odd).collect()}
+    assert got == dict(want)
