@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions.headers import map_first_ci
-from crawlframes.functions.http import status_code
 from crawlframes.operators.records import KEY, scan
 from crawlframes.sources.tables import read_records
 
@@ -109,10 +108,9 @@ def page_text(html_col) -> F.Column:
 
 
 def pages_without_text(warc_records: DataFrame, wet_records: DataFrame) -> DataFrame:
-    """HTML responses (status 200) that no WET conversion record refers to."""
-    resp = scan(warc_records, ["warcId", "warcType", "warcTargetUri", "httpContentType", "httpBody"],
-                keep=KEY + [status_code(F.col("block")).alias("status")])
-    resp = resp.where((F.col("warcType") == "response") & (F.col("status") == 200)
+    """HTML responses that no WET conversion record refers to."""
+    resp = scan(warc_records, ["warcId", "warcType", "warcTargetUri", "httpContentType", "httpBody"], keep=KEY)
+    resp = resp.where((F.col("warcType") == "response")
                       & F.lower(F.col("httpContentType")).startswith("text/html")).dropDuplicates(KEY)
     refs = scan(wet_records, ["warcType", "warcHeaders"]).where(F.col("warcType") == "conversion").select(
         F.regexp_replace(map_first_ci(F.col("warcHeaders"), "WARC-Refers-To"), r"^<(.*)>$", "$1").alias("warcId"))

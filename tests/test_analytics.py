@@ -191,3 +191,15 @@ def test_captures_per_hour(spark, odd):
     got = {(r.crawl, r.hour, r.warcType): [r.records, r.block_bytes]
            for r in captures.captures_per_hour(spark, odd).collect()}
     assert got == dict(want)
+
+
+def test_language_classifier_held_out_accuracy(spark, sf001):
+    from pyspark.sql import functions as F
+    from crawlframes.sources.tables import read_records
+    labelled = text.labelled_texts(read_records(spark, sf001, "wet"))
+    train, test = labelled.randomSplit([0.75, 0.25], seed=7)
+    model_ = text.train_language_model(train)
+    scored = model_.transform(test.where(F.col("language").isin(
+        [r[0] for r in train.select("language").distinct().collect()])))
+    acc = scored.select(F.avg((F.col("predicted_language") == F.col("language")).cast("double"))).first()[0]
+    assert acc is not None and acc >= 0.8
