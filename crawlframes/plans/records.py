@@ -159,9 +159,9 @@ def headers_lowercase(spark, root):
 OUT = KEY + IDENTITY
 
 
-def keep_where(records: DataFrame, predicate: Column, columns=IDENTITY, http: bool = False) -> DataFrame:
+def keep_where(records: DataFrame, predicate: Column, columns=IDENTITY) -> DataFrame:
     """Strict-scan rows satisfying a predicate over the scan's columns (SQL null rules)."""
-    cols = list(columns) + (["httpContentType"] if http and "httpContentType" not in columns else [])
+    cols = list(columns)
     return scan(records, cols, keep=KEY).where(predicate)
 
 
