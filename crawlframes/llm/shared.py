@@ -154,3 +154,19 @@ def to_block_pairs(df: DataFrame, key: Column, blocks: Column) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
     return (df.select("*", other).withColumn("low", F.least("block", "other"))
             .withColumn("high", F.greatest("block", "other")).drop("other"))
+
+
+def centres(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """Cluster centres by k-means; centres that lose all rows stay where they are."""
+    found = rows[np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int)].copy()
+    for _ in range(rounds):
+        near = square_distances(rows, found).argmin(1)
+        times = np.bincount(near, minlength=len(found))
+        sums = np.zeros_like(found)
+        np.add.at(sums, near, rows)
+        found[times > 0] = sums[times > 0] / times[times > 0, None]
+    return found
+
+
+def square_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T, 0)

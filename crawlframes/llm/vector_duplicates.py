@@ -10,24 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframes.llm.shared import (Scratch, blocks_of, connected_components, map_rows, name_components, read_table,
-                                    spanning_links, to_block_pairs)
-
-
-def _centres(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
-    """Cluster centres by k-means; centres that lose all rows stay where they are."""
-    centres = rows[np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int)].copy()
-    for _ in range(rounds):
-        near = _distances(rows, centres).argmin(1)
-        times = np.bincount(near, minlength=len(centres))
-        sums = np.zeros_like(centres)
-        np.add.at(sums, near, rows)
-        centres[times > 0] = sums[times > 0] / times[times > 0, None]
-    return centres
-
-
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T, 0)
+from crawlframes.llm.shared import (Scratch, blocks_of, centres, connected_components, map_rows, name_components,
+                                    read_table, spanning_links, square_distances, to_block_pairs)
 
 
 @dataclass
@@ -40,16 +24,16 @@ class Quantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, slices: int = 8, codes: int = 64) -> Quantiser:
-        coarse = _centres(sample, cells)
-        rest = sample - coarse[_distances(sample, coarse).argmin(1)]
+        coarse = centres(sample, cells)
+        rest = sample - coarse[square_distances(sample, coarse).argmin(1)]
         edges = np.linspace(0, sample.shape[1], min(slices, sample.shape[1]) + 1).astype(int)
         parts = [slice(a, b) for a, b in zip(edges, edges[1:])]
-        return cls(coarse, parts, [_centres(rest[:, part], codes) for part in parts])
+        return cls(coarse, parts, [centres(rest[:, part], codes) for part in parts])
 
     def encode(self, vectors: np.ndarray, home: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of each vector, and how far the coded vector lies from the true one."""
         rest = vectors - self.cells[home]
-        codes = np.stack([_distances(rest[:, part], book).argmin(1) for part, book in zip(self.slices, self.books)], 1)
+        codes = np.stack([square_distances(rest[:, part], book).argmin(1) for part, book in zip(self.slices, self.books)], 1)
         coded = np.concatenate([book[codes[:, i]] for i, book in enumerate(self.books)], 1)
         return codes.astype(np.uint8), np.sqrt(((rest - coded) ** 2).sum(1))
 
@@ -57,7 +41,7 @@ class Quantiser:
         """Distances from plain queries to coded vectors of a cell, added up from lookup tables."""
         rest, total = queries - self.cells[cell], 0
         for i, (part, book) in enumerate(zip(self.slices, self.books)):
-            total = total + _distances(rest[:, part], book)[:, codes[:, i]]
+            total = total + square_distances(rest[:, part], book)[:, codes[:, i]]
         return np.sqrt(total)
 
 
@@ -150,7 +134,7 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_colu
 
     def place(digests, copies, data):
         found = np.frombuffer(b"".join(data)).reshape(len(data), -1)
-        away = _distances(found, quantiser.cells)
+        away = square_distances(found, quantiser.cells)
         cells = np.argsort(away, 1, kind="stable")[:, :probes]
         codes, errors = quantiser.encode(found, cells[:, 0])
         for row in zip(digests, copies, data, cells.tolist(), (x.tobytes() for x in codes), errors.tolist()):
