@@ -8,8 +8,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframes.llm.shared import (Scratch, blocks_of, connected_components, hash_windows, hash_words, map_rows, mix,
-                                    name_components, read_table, spanning_links, split_words, to_block_pairs)
+from crawlframes.llm.shared import (KeyFilter, Scratch, blocks_of, connected_components, hash_windows, hash_words,
+                                    map_rows, mix, name_components, read_table, spanning_links, split_words, to_block_pairs)
 
 #: 42 bands of 6 coordinates miss a pair of similarity 0.8 about 3 times in a million.
 BANDS, BAND_ROWS = 42, 6
@@ -117,15 +117,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     members = scratch.save(groups.join(sizes, "component").join(sets.select("digest", "first_id"), F.col("id") == F.col("digest"))
                            .select("digest", "first_id", "component", blocks_of(F.col("n")).alias("blocks")), "members")
 
-    def full_sets(texts):
-        for text in texts:
+    grouped = KeyFilter(members.select("first_id"))
+
+    def full_sets(ids, texts):
+        for i, text in zip(ids, texts):
+            if i is not None and not grouped.passes(np.array([i]))[0]:
+                continue
             items = shingles(text, words).tobytes()
             if items:
                 yield xxhash.xxh3_64_intdigest(items) - 2**63, items
 
-    wanted = members.select("first_id").distinct()
-    texts = rows.join(wanted, rows.id.eqNullSafe(wanted.first_id), "left_semi").select("text")
-    full = map_rows(texts, "id long, items binary", full_sets).dropDuplicates(["id"])
+    full = map_rows(rows, "id long, items binary", full_sets).dropDuplicates(["id"])
     compared = to_block_pairs(full.join(members, full.id == members.digest), F.col("id"), F.col("blocks"))
     links = scratch.save(compared.select("component", "low", "high", "id", "items").groupBy("component", "low", "high")
                          .applyInArrow(lambda table: _linked_sets(table, percent), "a long, b long"), "links")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframes.llm.shared import hash_windows, hash_words, read_table, split_words
+from crawlframes.llm.shared import free_name, hash_windows, hash_words, read_table, split_words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_lines",
           "n_capitals", "n_digits", "n_marks")
@@ -55,9 +55,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 def with_counts(documents: DataFrame, text_column: str = "text") -> tuple[DataFrame, str]:
     """The documents with a struct of COUNTS added, and the name of that column."""
-    name = "text_counts"
-    while name.lower() in (c.lower() for c in documents.columns):
-        name += "_"
+    name = free_name(documents, "text_counts")
     at = documents.columns.index(text_column)
     fields = ", ".join(f"{c}: bigint" for c in COUNTS)
     schema = documents.withColumn(name, F.lit(None).cast(f"struct<{fields}>")).schema

@@ -51,7 +51,6 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def map_rows(df: DataFrame, schema: str, make: Callable[..., Iterator[tuple]]) -> DataFrame:
     """`make` takes one list per column for each batch and yields output rows."""
-    names = [f.split()[0] for f in schema.split(", ")]
     types = df.sparkSession.createDataFrame([], schema).schema
 
     def run(batches):
@@ -60,7 +59,7 @@ def map_rows(df: DataFrame, schema: str, make: Callable[..., Iterator[tuple]]) -
         fields = to_arrow_schema(types)
         for batch in batches:
             rows = list(make(*(column.to_pylist() for column in batch.columns)))
-            columns = zip(*rows) if rows else [[] for _ in names]
+            columns = zip(*rows) if rows else [[] for _ in fields]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), f.type) for c, f in zip(columns, fields)], schema=fields)
 
@@ -170,3 +169,34 @@ def centres(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
 
 def square_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T, 0)
+
+
+class KeyFilter:
+    """A fixed number of bits that marks keys: it lets all marked keys pass, and few others.
+
+    It saves sending rows through a join that would drop them.  Its size never
+    grows; with more keys it only lets more pass, so an exact join must follow.
+    """
+
+    BITS = 1 << 24
+
+    def __init__(self, keys: DataFrame):
+        """keys: one long column."""
+        bit = F.pmod(F.col(keys.columns[0]), F.lit(self.BITS))
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))
+        words = keys.dropna().select(F.floor(bit / 32).alias("word"), mark.alias("bit"))
+        found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self.words = np.zeros(self.BITS // 32, np.uint32)
+        self.words[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bit = np.mod(keys.astype(np.int64), self.BITS)
+        return (self.words[bit // 32] >> (bit % 32).astype(np.uint32)) & 1 > 0
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, or the name with underscores added until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
