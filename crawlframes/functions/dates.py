@@ -30,8 +30,8 @@ def is_valid_warc_date(text: Column) -> Column:
 
 def utc_text(ts: Column, pattern: str) -> Column:
     """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    since = F.make_dt_interval(secs=(F.unix_micros(ts) / F.lit(1000000)).cast("decimal(18,6)"))
+    return F.date_format(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since, pattern)
 
 
 def utc_hour(ts: Column) -> Column:

@@ -3,16 +3,23 @@
 The block is searched as Latin-1 text, which maps every byte to one character,
 so positions found there are exact byte positions in the binary block.  Head
 lines are decoded as UTF-8; the payload stays binary until the caller decodes
-it.  Chunked framing is removed with a fold over chunk-size lines, so no
-payload leaves the JVM.
+it.  Chunked framing is removed in Python, which sees chunked payloads only.
 """
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframes.functions.headers import all_values, let, parse_lines
 from crawlframes.functions.text import utf8_text
 
+# Executors run the UDF below without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_LINE = r"^HTTP/[0-9]\.[0-9] [0-9]{3}( [^\r\n]*)?$"
 REQUEST_LINE = r"^[!#$%&'*+.^_`|~0-9A-Za-z-]+ [^ ]+ HTTP/[0-9]\.[0-9]$"
 STATUS_PREFIX = r"^HTTP/[0-9]\.[0-9] ([0-9]{3})(?![0-9])"
@@ -52,42 +59,36 @@ def is_chunked(fields: Column) -> Column:
     return F.exists(all_values(fields, "Transfer-Encoding"), lambda v: F.lower(v).contains("chunked"))
 
 
-def dechunk_expr(payload: Column) -> Column:
-    """Remove chunked framing with Spark expressions.
-
-    The payload is viewed as Latin-1 text (one character per byte); a fold
-    over at most one step per line walks the chunk-size lines, collecting
-    (start, length) of each chunk's data, which are then cut out and joined
-    and turned back into the original bytes.  Framing that breaks off keeps
-    the chunks read so far.
-    """
+def join_chunks(data: bytes) -> bytes:
+    """The data of all chunks.  Data without a chunk size at its start is not framed and stays as it is;
+    framing that breaks off later keeps the chunks before."""
+    parts, at = [], 0
+    while at < len(data):
+        end = data.find(b"\r\n", at)
+        size = data[at:end if end >= 0 else len(data)].split(b";")[0].strip(b" \t")
+        if end < 0 or not size or size.strip(b"0123456789abcdefABCDEF"):
+            if not at:
+                return data
+            break
+        if not (count := int(size, 16)):
+            break
+        parts.append(data[end + 2:end + 2 + count])
+        at = end + 2 + count + 2
+    return b"".join(parts)
 
-    def run(text: Column) -> Column:
-        steps = F.size(F.split(text, "\r\n", -1))
-        init = F.struct(F.lit(1).alias("pos"), F.lit(False).alias("done"),
-                        F.array().cast("array<struct<s:int,l:int>>").alias("parts"))
 
-        def step(acc, _):
-            eol = F.call_function("locate", F.lit("\r\n"), text, acc["pos"])
-            size_text = F.btrim(F.substring_index(F.substr(text, acc["pos"], eol - acc["pos"]), ";", 1),
-                                F.lit(" \t"))
-            valid = (eol > 0) & size_text.rlike("^[0-9A-Fa-f]{1,7}$")
-            size = F.conv(size_text, 16, 10).cast("int")
-            stop = acc["done"] | ~valid | (size == 0) | (acc["pos"] > F.length(text))
-            grown = F.array_append(acc["parts"], F.struct((eol + 2).alias("s"), size.alias("l")))
-            return F.when(stop, F.struct(acc["pos"].alias("pos"), F.lit(True).alias("done"),
-                                         acc["parts"].alias("parts"))) \
-                .otherwise(F.struct((eol + 2 + size + 2).alias("pos"), F.lit(False).alias("done"),
-                                    grown.alias("parts")))
+@F.pandas_udf(T.BinaryType())
+def dechunk(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda data: None if data is None else join_chunks(bytes(data)))
 
-        walked = F.aggregate(F.sequence(F.lit(1), steps), init, step)
-        joined = F.array_join(F.transform(walked["parts"], lambda p: F.substr(text, p["s"], p["l"])), "")
-        return F.encode(joined, "ISO-8859-1")
 
-    return let(F.decode(payload, "ISO-8859-1"), run)
+def stored_payload(message: Column) -> Column:
+    """Payload bytes without chunked framing, content coding kept."""
+    raw = message["payload"]
+    # Only chunked payloads are sent to Python.
+    return F.coalesce(dechunk(F.when(is_chunked(message["fields"]), raw)), raw)
 
 
 def payload_text(message: Column) -> Column:
     """Payload as UTF-8 text, chunked framing removed, content coding kept."""
-    raw = message["payload"]
-    return utf8_text(F.when(is_chunked(message["fields"]), dechunk_expr(raw)).otherwise(raw))
+    return utf8_text(stored_payload(message))

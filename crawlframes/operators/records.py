@@ -37,13 +37,13 @@ _H = "__hdr"
 _M = "__http"
 
 
-def _fields() -> Column:
+def record_fields() -> Column:
     return F.col(_H)["fields"]
 
 
 def validation_reason() -> Column:
     """The first validation rule a record breaks, or null for a valid record."""
-    fields = _fields()
+    fields = record_fields()
     return (
         F.when(~F.col("warc_version").isin(*VALID_VERSIONS), F.lit("bad_version"))
         .when(F.col(_H)["bad"], F.lit("bad_header_line"))
@@ -69,11 +69,11 @@ def with_parsed_headers(records: DataFrame) -> DataFrame:
 
 
 def _http_applies(profile: str) -> Column:
-    ctype = F.lower(first_value(_fields(), "Content-Type"))
+    ctype = F.lower(first_value(record_fields(), "Content-Type"))
     is_http = ctype.startswith("application/http")
     if profile == "tolerant":
         return is_http
-    return is_http & (first_value(_fields(), "WARC-Type") == "response")
+    return is_http & (first_value(record_fields(), "WARC-Type") == "response")
 
 
 def _start_ok(profile: str) -> Column:
@@ -92,7 +92,7 @@ def column_exprs(profile: str = "strict", lower: bool = False) -> dict[str, Colu
 
     HTTP columns expect ``__http`` from ``_with_message``.
     """
-    fields = _fields()
+    fields = record_fields()
     ctype = first_value(fields, "Content-Type")
     target = first_value(fields, "WARC-Target-URI")
     headers = group_fields(fields, lower_keys=lower)
@@ -178,13 +178,15 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 
 def malformed_http(records: DataFrame) -> DataFrame:
-    """HTTP responses whose message cannot be parsed: file, offset, reason."""
-    df = _with_message(with_parsed_headers(records).where(validation_reason().isNull()), "strict")
-    reason = (F.when(F.col(_M).isNull(), F.lit("no_header_end"))
-              .when(~_start_ok("strict"), F.lit("bad_status_line")))
-    return (df.where(_http_applies("strict"))
-            .select("file_path", "record_offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    """Records declared HTTP responses whose message cannot be parsed: file, offset, target, reason."""
+    df = with_parsed_headers(records).where(validation_reason().isNull()).where(_http_applies("strict"))
+    text = F.decode("block", "ISO-8859-1")
+    reason = (F.when(F.octet_length("block") == 0, "empty_block")
+              .when(~F.substring_index(text, "\r\n", 1).rlike(http.RESPONSE_LINE), "bad_status_line")
+              .when(~text.contains("\r\n\r\n"), "no_header_end"))
+    target = strip_brackets(first_value(record_fields(), "WARC-Target-URI"))
+    return distinct_records(df.select(*KEY, target.alias("warcTargetUri"), reason.alias("reason"))
+                            .where(F.col("reason").isNotNull()))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

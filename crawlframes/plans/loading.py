@@ -63,7 +63,8 @@ def load_archives(spark: SparkSession, listing: DataFrame, records_by_kind: dict
     files = listing.where(F.col("kind").isin(*KINDS)).select("file_path", "kind", "crawl", "segment") \
         .withColumn("load_bucket", F.pmod(F.xxhash64("file_path"), F.lit(buckets)).cast("int"))
     if path_exists(spark, ledger_path):
-        done = spark.read.parquet(ledger_path).select("file_path").distinct()
+        # With its schema given, a ledger folder without files yet reads as empty.
+        done = spark.read.schema("file_path string, load_bucket int").parquet(ledger_path).select("file_path").distinct()
         pending = files.join(done, "file_path", "left_anti")
     else:
         pending = files
@@ -106,17 +107,17 @@ def _committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     marks = f"{table_path}/_commits"
     if not path_exists(spark, marks):
         return []
-    return sorted(r[0] for r in spark.read.parquet(marks).select("version").collect())
+    return sorted(r[0] for r in spark.read.schema("version int").parquet(marks).select("version").collect())
 
 
-def upsert_records(spark: SparkSession, listing: DataFrame, warc_records: DataFrame, table_path: str,
-                   files_per_wave: int | None = None) -> DataFrame:
+def upsert_records(spark: SparkSession, listing: DataFrame, warc_records: DataFrame, table_path: str) -> DataFrame:
     """Merge WARC records into a table keyed by warcId; later files replace earlier ones.
 
     Files merge in (modified_at, file_path) order and records within a file by
     offset, so the row kept per identifier is the greatest (modified_at,
-    file_path, record_offset).  Each wave writes a new table version and then
-    a commit mark; a stop before the mark leaves the previous version current,
+    file_path, record_offset).  All files that are not in the table yet merge at
+    once, since the order does not matter to a maximum.  A run writes a new table
+    version and then a commit mark; a stop before the mark leaves the previous version current,
     and merging a file again changes nothing because the merge is a maximum.
     """
     versions = _committed_versions(spark, table_path)
@@ -124,36 +125,27 @@ def upsert_records(spark: SparkSession, listing: DataFrame, warc_records: DataFr
     merged = spark.read.parquet(f"{table_path}/files_v={versions[-1]}") if versions else None
     files = listing.where(F.col("kind") == "warc").select("file_path", "modified_at")
     pending = files if merged is None else files.join(merged, "file_path", "left_anti")
-    order = [r["file_path"] for r in pending.orderBy("modified_at", "file_path").select("file_path").collect()]
-    step = files_per_wave or max(len(order), 1)
-    version = versions[-1] if versions else 0
-    for i in range(0, len(order), step):
-        wave = order[i:i + step]
-        wave_files = files.where(F.col("file_path").isin(*wave))
-        rows = scan(warc_records.join(wave_files, "file_path"), ["warcId", "warcType", "warcTargetUri", "warcDate"],
+    if not pending.isEmpty():
+        rows = scan(warc_records.join(pending, "file_path"), ["warcId", "warcType", "warcTargetUri", "warcDate"],
                     keep=["file_path", "record_offset", "modified_at"])
-        rows = rows.select(F.col("warcId"), F.struct("modified_at", "file_path", "record_offset", "warcType",
-                                                     "warcTargetUri", "warcDate").alias("r"))
+        latest = F.struct("modified_at", "file_path", "record_offset", "warcType", "warcTargetUri", "warcDate").alias("r")
+        rows = rows.select("warcId", latest)
         if current is not None:
-            rows = rows.unionByName(current.select("warcId", F.struct(
-                "modified_at", "file_path", "record_offset", "warcType", "warcTargetUri", "warcDate").alias("r")))
-        new = rows.groupBy("warcId").agg(F.max("r").alias("r")).select("warcId", "r.*")
-        version += 1
-        new.write.mode("overwrite").parquet(f"{table_path}/v={version}")
-        done = wave_files.select("file_path") if merged is None else merged.unionByName(wave_files.select("file_path"))
-        done.distinct().write.mode("overwrite").parquet(f"{table_path}/files_v={version}")
+            rows = rows.unionByName(current.select("warcId", latest))
+        version = versions[-1] + 1 if versions else 1
+        rows.groupBy("warcId").agg(F.max("r").alias("r")).select("warcId", "r.*").write.mode("overwrite").parquet(
+            f"{table_path}/v={version}")
+        done = pending.select("file_path")
+        (done if merged is None else done.union(merged)).write.mode("overwrite").parquet(f"{table_path}/files_v={version}")
         spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{table_path}/_commits")
         current = spark.read.parquet(f"{table_path}/v={version}")
-        merged = spark.read.parquet(f"{table_path}/files_v={version}")
     if current is None:
         return spark.createDataFrame([], "warcId string, warcType string, warcTargetUri string, "
                                          "warcDate timestamp, file_path string, record_offset bigint")
     return current.select(*UPSERT_COLUMNS)
 
 
-def record_upsert(spark: SparkSession, root: str, table_path: str | None = None,
-                  files_per_wave: int = 1) -> DataFrame:
-    """Merge the listed WARC files of ``root`` into a record-ID-keyed table, one file per wave."""
+def record_upsert(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Merge the listed WARC files of ``root`` into a record-ID-keyed table."""
     table_path = table_path or work_folder(spark, "upsert")
-    return upsert_records(spark, read_listing(spark, root), read_records(spark, root, "warc"), table_path,
-                          files_per_wave)
+    return upsert_records(spark, read_listing(spark, root), read_records(spark, root, "warc"), table_path)

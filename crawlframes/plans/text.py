@@ -21,6 +21,11 @@ def corpus(wet_records: DataFrame, extra=()) -> DataFrame:
         .withColumnRenamed("warcBody", "text")
 
 
+def simple_lower(text: F.Column) -> F.Column:
+    """Lower case letter by letter; Spark's own mapping treats these two by their context."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def word_counts(wet_records: DataFrame) -> DataFrame:
     """Occurrences and document frequency of every lower-cased word.
 
@@ -28,7 +33,7 @@ def word_counts(wet_records: DataFrame) -> DataFrame:
     document, then summed with map-side partial aggregation.
     """
     docs = corpus(wet_records)
-    words = docs.select(*KEY, F.explode(F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD), 0)).alias("word"))
+    words = docs.select(*KEY, F.explode(F.regexp_extract_all(simple_lower(F.col("text")), F.lit(WORD), 0)).alias("word"))
     per_doc = words.groupBy(*KEY, "word").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("word").agg(F.sum("n").cast("long").alias("occurrences"),
                                        F.count(F.lit(1)).alias("documents"))

@@ -11,8 +11,8 @@ A record belongs to the range holding its first byte (for member-split gzip:
 the first byte of its gzip member).  A first pass reads only record headers
 (or inflates members) to find where each range's records start and where its
 last record ends; a Spark window then checks that every range starts exactly
-where the previous one's records end, and fails rather than emit extra rows
-when a boundary cannot be confirmed.  That pass also yields each range's
+where the previous one's records end, and files in which one does not are gone
+through in order.  That pass also yields each range's
 uncompressed offset, so records keep their position in the uncompressed file.
 
 The output has the framed-record columns of ``crawlframes.schema.RECORD_SCHEMA``
@@ -37,13 +37,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", ".zst": "zstd", ".zstd": "zstd"}
 SCAN_SIZE = 1 << 16
+#: A record head that goes on for longer is taken for damage.
+MOST_HEAD = 1 << 24
 
 RECORD_FIELDS = [
     ("file_path", pa.string()), ("record_offset", pa.int64()), ("warc_version", pa.string()),
     ("header_lines", pa.list_(pa.string())), ("block", pa.binary()),
 ]
 RECORD_SPARK = "file_path string, record_offset bigint, warc_version string, header_lines array<string>, block binary"
-BOUNDARY_SPARK = "split_id bigint, first_start bigint, chain_end bigint, inflated bigint, error string"
+BOUNDARY_SPARK = "split_id bigint, first bigint, chain_end bigint, inflated bigint, error string"
+SKIPPED_SPARK = "file_path string, records bigint, reason string"
 
 
 class ArchiveError(Exception):
@@ -58,284 +61,299 @@ def codec_of(path: str) -> str:
 
 
 def _open(path: str):
-    if path.startswith("file:"):
-        from urllib.parse import unquote, urlparse
-        return open(unquote(urlparse(path).path), "rb")
-    import pyarrow.fs as pafs
-    fs, inner = pafs.FileSystem.from_uri(path)
-    return fs.open_input_file(inner)
-
-
-def _parse_record(buf: bytes, pos: int, lenient: bool):
-    """Parse one record at ``pos`` of ``buf``: (version, lines, block, end) or None if incomplete/invalid."""
-    eol = buf.find(b"\n", pos)
-    if eol < 0:
-        return None
-    version = buf[pos:eol].rstrip(b"\r").decode("utf-8", "replace")
-    if not version.startswith("WARC/"):
-        return None
-    lines = []
-    cur = eol + 1
-    length = None
-    while True:
-        eol = buf.find(b"\n", cur)
-        if eol < 0:
-            return None
-        raw = buf[cur:eol]
-        if raw.endswith(b"\r"):
-            raw = raw[:-1]
-        elif not lenient:
-            return None
-        cur = eol + 1
-        if raw == b"":
-            break
-        line = raw.decode("utf-8", "replace")
-        lines.append(line)
-        name, sep, value = line.partition(":")
-        if sep and name.strip().lower() == "content-length":
-            try:
-                length = int(value.strip())
-            except ValueError:
-                return None
-    if length is None or length < 0 or cur + length + 4 > len(buf):
-        return None
-    block = buf[cur:cur + length]
-    end = cur + length
-    if buf[end:end + 4] != b"\r\n\r\n":
-        if not lenient:
-            return None
-        nxt = buf.find(b"WARC/", end)
-        end = len(buf) if nxt < 0 else nxt
-    else:
-        end += 4
-    return version, lines, block, end
+    """A local file; Spark writes its paths without escapes."""
+    return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
 
 
-class _Window:
-    """A growing window over a seekable file, read in large chunks."""
+class _Bytes:
+    """Bytes of a file in reading order, holding little more than the record at hand.
 
-    def __init__(self, f, start: int):
-        self.f = f
-        f.seek(start)
-        self.base = start
-        self.buf = b""
-        self.eof = False
-
-    def ensure(self, upto: int) -> None:
-        while not self.eof and self.base + len(self.buf) < upto:
-            chunk = self.f.read(max(SCAN_SIZE, upto - self.base - len(self.buf)))
-            if not chunk:
-                self.eof = True
-            self.buf += chunk
-
-    def drop_before(self, pos: int) -> None:
-        if pos > self.base + SCAN_SIZE * 4:
-            cut = pos - self.base
-            self.buf = self.buf[cut:]
-            self.base = pos
-
-
-def _record_at(win: _Window, pos: int, lenient: bool):
-    need = pos + SCAN_SIZE
-    while True:
-        win.ensure(need)
-        parsed = _parse_record(win.buf, pos - win.base, lenient)
-        if parsed is not None:
-            v, lines, block, end = parsed
-            return v, lines, block, end + win.base
-        if win.eof and win.base + len(win.buf) < need:
-            return None
-        need *= 2
+    ``read`` returns the next piece, empty at the end.  An error met while
+    reading waits until the bytes before it have been used.
+    """
 
+    def __init__(self, read, seek=None, at: int = 0):
+        self.read, self.seek, self.at = read, seek, at
+        self.data, self.ended, self.error = b"", False, None
 
-def _plain_candidates(win: _Window, start: int, end: int, lenient: bool):
-    """First confirmed record start at or after ``start`` (before ``end``), or None."""
-    pos = start
-    while pos < end:
-        win.ensure(pos + SCAN_SIZE)
-        rel = win.buf.find(b"WARC/", pos - win.base)
-        if rel < 0:
-            if win.eof:
+    def fill(self, count: int) -> bool:
+        """Have ``count`` bytes at hand, if there are as many."""
+        pieces, have = [self.data], len(self.data)
+        while have < count and not self.ended:
+            try:
+                piece = self.read()
+            except Exception as exc:
+                piece, self.error = b"", exc
+            self.ended = not piece
+            pieces.append(piece)
+            have += len(piece)
+        self.data = b"".join(pieces)
+        return have >= count
+
+    def take(self, count: int) -> bytes:
+        out, self.data = self.data[:count], self.data[count:]
+        self.at += len(out)
+        return out
+
+    def skip(self, count: int) -> None:
+        if self.seek and count > len(self.data):
+            self.at += count
+            self.data = b""
+            self.seek(self.at)
+            return
+        while count and (self.data or self.fill(1)):
+            count -= len(self.take(count))
+
+    def to_version_line(self) -> bool:
+        """Move to the next line that starts like a record; False if there is none."""
+        fresh = True
+        while self.fill(6):
+            found = 0 if fresh and self.data.startswith(b"WARC/") else self.data.find(b"\nWARC/") + 1
+            if found or fresh and self.data.startswith(b"WARC/"):
+                self.take(found)
+                return True
+            self.take(max(1, len(self.data) - 5))
+            fresh = False
+            self.fill(SCAN_SIZE)
+        return False
+
+
+def _plain(f, start: int = 0) -> _Bytes:
+    f.seek(start)
+    return _Bytes(lambda: f.read(SCAN_SIZE), f.seek, start)
+
+
+def _head(data: bytes, lenient: bool):
+    """(version, header lines, Content-Length, bytes used) of a record head; None if it is not complete."""
+    if not data.startswith(b"WARC/"[:len(data)]):
+        raise ArchiveError("no record starts here")
+    end = data.find(b"\r\n\r\n")
+    used = end + 4
+    if lenient and 0 <= (bare := data.find(b"\n\n")) and (end < 0 or bare < end):
+        end, used = bare, bare + 2
+    if end < 0:
+        if len(data) > MOST_HEAD:
+            raise ArchiveError("the record head does not end")
+        return None
+    lines = data[:end].split(b"\n")
+    if not lenient and any(not line.endswith(b"\r") for line in lines[:-1]):
+        raise ArchiveError("a header line does not end in CRLF")
+    version, *lines = (line.removesuffix(b"\r").decode("utf-8", "replace") for line in lines)
+    for line in lines:
+        name, colon, value = line.partition(":")
+        if colon and name.strip().lower() == "content-length" and value.strip().isdecimal():
+            return version, lines, int(value), used
+    raise ArchiveError("the record has no usable Content-Length")
+
+
+def _next_record(src: _Bytes, lenient: bool, with_block: bool):
+    """(offset, version, header lines, block) of the record at hand; None at the end of the data."""
+    while (found := _head(src.data, lenient) if src.fill(1) else None) is None:
+        if not src.fill(len(src.data) + SCAN_SIZE) and src.ended:
+            if not src.data:
+                if src.error:
+                    raise src.error
                 return None
-            pos = win.base + len(win.buf) - 5
-            continue
-        cand = win.base + rel
-        if cand >= end:
+            if (found := _head(src.data, lenient)) is None:
+                raise src.error or ArchiveError("the last record is cut off")
+            break
+    version, lines, length, used = found
+    offset = src.at
+    src.take(used)
+    if with_block:
+        if not src.fill(length):
+            raise src.error or ArchiveError("the last record is cut off")
+        block = src.take(length)
+    else:
+        block = None
+        src.skip(length)
+    if src.fill(4) and src.data.startswith(b"\r\n\r\n"):
+        src.take(4)
+    elif not lenient:
+        raise src.error or ArchiveError("the block is longer or shorter than its Content-Length")
+    elif not src.to_version_line():
+        src.take(len(src.data))
+    return offset, version, lines, block
+
+
+def _records(src: _Bytes, end: int | None, lenient: bool, with_block: bool):
+    """Records that start before ``end``."""
+    while end is None or src.at < end:
+        try:
+            record = _next_record(src, lenient, with_block)
+        except ArchiveError as exc:
+            raise ArchiveError(f"{exc}, at offset {src.at}") from exc
+        if record is None:
+            return
+        yield record
+
+
+def _first_record(f, start: int, end: int, lenient: bool) -> int | None:
+    """Offset of the first line in [start, end) that starts a record which another one or the end follows."""
+    src = _plain(f, max(0, start - 1))
+    if start:
+        src.fill(1)
+        if src.take(1) != b"\n" and not _next_line(src):
+            return None
+    while src.to_version_line() and src.at < end:
+        at = src.at
+        trial = _plain(f, at)
+        try:
+            _next_record(trial, lenient, False)
+            if not trial.fill(5) and not trial.data or trial.data.startswith(b"WARC/"):
+                return at
+        except ArchiveError:
+            pass
+        src = _plain(f, at)
+        src.fill(5)
+        src.take(5)
+        if not _next_line(src):
             return None
-        at_line_start = cand == 0 or (rel > 0 and win.buf[rel - 1:rel] == b"\n")
-        if at_line_start and _record_at(win, cand, lenient) is not None:
-            return cand
-        pos = cand + 1
     return None
 
 
-def _plain_records(f, path: str, start: int, end: int, lenient: bool, headers_only: bool):
-    """Records whose first byte lies in [start, end): yields (offset, version, lines, block, end)."""
-    win = _Window(f, max(0, start - 1))
-    pos = _plain_candidates(win, start, end, lenient)
-    if pos is None:
-        return
-    while pos < end:
-        rec = _record_at(win, pos, lenient)
-        if rec is None:
-            if win.eof and pos >= win.base + len(win.buf):
-                return
-            raise ArchiveError(f"truncated or malformed record in {path} at offset {pos}")
-        version, lines, block, nxt = rec
-        yield pos, version, lines, (b"" if headers_only else block), nxt
-        win.drop_before(nxt)
-        pos = nxt
-        win.ensure(pos + 1)
-        if win.eof and pos >= win.base + len(win.buf):
-            return
+def _next_line(src: _Bytes) -> bool:
+    while src.fill(1):
+        found = src.data.find(b"\n")
+        src.take(found + 1 if found >= 0 else len(src.data))
+        if found >= 0:
+            return True
+    return False
 
 
-def _inflate_member(f, pos: int):
-    """Inflate the gzip member at ``pos``: (data, next_member_pos) or None."""
-    f.seek(pos)
-    d = zlib.decompressobj(31)
-    out = []
-    consumed = 0
-    while not d.eof:
-        chunk = f.read(SCAN_SIZE)
-        if not chunk:
-            return None
+def _inflate(inflater, data: bytes) -> tuple[bytes, Exception | None]:
+    """What ``data`` inflates to; before damage, byte by byte."""
+    saved = inflater.copy()
+    try:
+        return inflater.decompress(data), None
+    except zlib.error as exc:
+        out = []
         try:
-            out.append(d.decompress(chunk))
+            for i in range(len(data)):
+                out.append(saved.decompress(data[i:i + 1]))
         except zlib.error:
-            return None
-        consumed += len(chunk) - len(d.unused_data)
-        if d.eof:
-            break
-    return b"".join(out), pos + consumed
+            pass
+        return b"".join(out), exc
 
 
-def _member_candidates(f, start: int, end: int):
-    pos = start
-    while pos < end:
-        f.seek(pos)
-        chunk = f.read(SCAN_SIZE + 2)
-        if not chunk:
-            return None
-        i = chunk.find(b"\x1f\x8b\x08")
-        if i < 0:
-            pos += SCAN_SIZE
+class _Member:
+    """One gzip member from ``start`` on; ``end`` is known once it is read."""
+
+    def __init__(self, f, start: int):
+        self.f, self.end, self.at, self.size = f, None, start, 0
+        self.inflater, self.error = zlib.decompressobj(31), None
+
+    def read(self) -> bytes:
+        while self.end is None:
+            if self.error:
+                raise self.error
+            self.f.seek(self.at)
+            data = self.f.read(SCAN_SIZE)
+            if not data:
+                raise EOFError("the gzip member is cut off")
+            piece, self.error = _inflate(self.inflater, data)
+            self.at += len(data)
+            if self.inflater.eof:
+                self.end = self.at - len(self.inflater.unused_data)
+            if piece:
+                self.size += len(piece)
+                return piece
+        return b""
+
+
+def _member_starts(f, start: int, end: int):
+    """Places in [start, end) where a gzip member with a record may start."""
+    at = start
+    while at < end:
+        f.seek(at)
+        data = f.read(SCAN_SIZE + 2)
+        found = data.find(b"\x1f\x8b\x08")
+        if found < 0 or at + found >= end:
+            if found >= 0 or len(data) <= 2:
+                return
+            at += len(data) - 2
             continue
-        cand = pos + i
-        if cand >= end:
-            return None
-        member = _inflate_member(f, cand)
-        if member is not None and member[0].startswith(b"WARC/"):
-            return cand
-        pos = cand + 1
-    return None
+        at += found
+        trial = _Bytes(_Member(f, at).read)
+        if trial.fill(5) and trial.data.startswith(b"WARC/"):
+            yield at
+        at += 1
 
 
-def _member_records(f, path: str, start: int, end: int, base: int, lenient: bool):
-    """Records of gzip members starting in [start, end); offsets count from ``base``."""
-    pos = _member_candidates(f, start, end) if start > 0 else 0
-    if pos is None:
-        return
-    offset = base
-    while pos < end:
-        member = _inflate_member(f, pos)
-        if member is None:
-            f.seek(pos)
-            if not f.read(1):
-                return
-            raise ArchiveError(f"corrupt gzip member in {path} at byte {pos}")
-        data, nxt = member
-        for rec_pos, version, lines, block, rec_end in _buffer_records(data, path, lenient):
-            yield offset + rec_pos, version, lines, block, nxt, len(data)
-        offset += len(data)
-        pos = nxt
-        f.seek(pos)
+def _members(f, start: int, end: int):
+    """Members that start in [start, end), one after the other; each is to be read before the next."""
+    while start < end:
+        f.seek(start)
         if not f.read(1):
             return
+        member = _Member(f, start)
+        yield member
+        while member.read():
+            pass
+        start = member.end
 
 
-def _buffer_records(data: bytes, path: str, lenient: bool):
-    pos = 0
-    first = data.find(b"WARC/")
-    if first < 0:
-        return
-    pos = first
-    while pos < len(data):
-        parsed = _parse_record(data, pos, lenient)
-        if parsed is None:
-            raise ArchiveError(f"truncated or malformed record in {path} at offset {pos}")
-        version, lines, block, end = parsed
-        yield pos, version, lines, block, end
-        pos = end
-
-
-def _stream(f, codec: str):
+def _decoded(f, codec: str):
+    """Pieces of a compressed file; what comes before damage is handed on first."""
     if codec == "gzip":
-        import gzip
-        return gzip.GzipFile(fileobj=f)
-    if codec == "bzip2":
-        return bz2.BZ2File(f)
-    if codec == "zstd":
-        import zstandard
-        return zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True)
-    if codec == "deflate":
-        return io.BytesIO(zlib.decompress(f.read()))
-    return f
-
-
-def _whole_records(f, path: str, codec: str, lenient: bool):
-    """Stream a whole (possibly compressed) file, yielding each record once it is complete.
-
-    Records read before a decompression error or a truncated tail are kept.
-    """
-    stream = _stream(f, codec)
-    buf, base, pos = b"", 0, None
-    eof = False
-    while True:
-        if pos is None:
-            found = buf.find(b"WARC/")
-            pos = found if found >= 0 else None
-        parsed = _parse_record(buf, pos, lenient) if pos is not None else None
-        if parsed is not None:
-            version, lines, block, end = parsed
-            yield base + pos, version, lines, block, base + end
-            pos = end
-            if pos > (1 << 20):
-                buf, base, pos = buf[pos:], base + pos, 0
-            continue
-        if eof:
-            if pos is not None and buf[pos:].strip():
-                raise ArchiveError(f"truncated or malformed record in {path} at offset {base + pos}")
-            return
-        chunk = stream.read(1 << 20)
-        if not chunk:
-            eof = True
-        buf += chunk
-
-
-def _records_of(split: dict, lenient: bool):
-    path, mode = split["path"], split["mode"]
-    with _open(path) as f:
-        if mode == "plain":
-            for pos, v, lines, block, _ in _plain_records(f, path, split["start"], split["end"], lenient, False):
-                yield pos, v, lines, block
-        elif mode == "members":
-            for pos, v, lines, block, _, _ in _member_records(f, path, split["start"], split["end"],
-                                                              split["base"], lenient):
-                yield pos, v, lines, block
+        for member in _members(f, 0, sys.maxsize):
+            while piece := member.read():
+                yield piece
+    elif codec == "deflate":
+        inflater = zlib.decompressobj()
+        while data := f.read(SCAN_SIZE):
+            piece, error = _inflate(inflater, data)
+            yield piece
+            if error:
+                raise error
+        if not inflater.eof:
+            raise EOFError("the deflate data is cut off")
+    else:
+        if codec == "zstd":
+            import zstandard
+            stream = zstandard.ZstdDecompressor().stream_reader(f, read_across_frames=True)
+        else:
+            stream = bz2.BZ2File(f)
+        while piece := stream.read(SCAN_SIZE):
+            yield piece
+
+
+def _stream(f, codec: str) -> _Bytes:
+    pieces = (piece for piece in _decoded(f, codec) if piece)
+    return _Bytes(lambda: next(pieces, b""))
+
+
+def _records_of(split: dict, lenient: bool, with_block: bool):
+    """The split's records: (offset in the uncompressed file, version, header lines, block)."""
+    content = split.get("content")
+    with io.BytesIO(content) if content is not None else _open(split["path"]) as f:
+        if split["mode"] == "plain":
+            if split["first"] is not None:
+                src = _plain(f, split["first"])
+                if split["first"] or src.to_version_line():
+                    yield from _records(src, split["end"], lenient, with_block)
+        elif split["mode"] == "members":
+            base = split["base"]
+            for member in _members(f, split["first"], split["end"]) if split["first"] is not None else ():
+                for at, *record in _records(_Bytes(member.read), None, lenient, with_block):
+                    yield base + at, *record
+                base += member.size
         else:
-            for pos, v, lines, block, _ in _whole_records(f, path, mode, lenient):
-                yield pos, v, lines, block
+            src = _stream(f, split["mode"])
+            if src.to_version_line():
+                yield from _records(src, None, lenient, with_block)
+            elif src.error:
+                raise src.error
 
 
 def _skip(exc: Exception, ignore_corrupt: bool, ignore_missing: bool) -> bool:
-    missing = isinstance(exc, (FileNotFoundError,)) or "not found" in str(exc).lower()
-    if missing:
+    if isinstance(exc, FileNotFoundError):
         return ignore_missing
-    return ignore_corrupt and isinstance(exc, (ArchiveError, OSError, EOFError, zlib.error, ValueError))
+    damaged = isinstance(exc, (ArchiveError, OSError, EOFError, zlib.error, ValueError)) or type(exc).__name__ == "ZstdError"
+    return ignore_corrupt and damaged
 
 
-def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra: list,
+def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra: list, with_blocks: bool = True,
                 batch_bytes: int = 16 << 20):
     """The mapInArrow function reading split rows into framed records.
 
@@ -346,73 +364,95 @@ def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra
     schema = pa.schema(fields)
 
     def read(batches):
-        cols = {name: [] for name, _ in fields}
-        size = 0
+        rows, size = [], 0
         for batch in batches:
             for split in batch.to_pylist():
+                more = {name: split[name] for name, _ in extra}
                 try:
-                    for pos, version, lines, block in _records_of(split, lenient):
-                        cols["file_path"].append(split["file_path"])
-                        cols["record_offset"].append(pos)
-                        cols["warc_version"].append(version)
-                        cols["header_lines"].append(lines)
-                        cols["block"].append(block)
-                        for name, _ in extra:
-                            cols[name].append(split[name])
-                        size += len(block) + 256
+                    for pos, version, lines, block in _records_of(split, lenient, with_blocks):
+                        rows.append({"file_path": split["file_path"], "record_offset": pos, "warc_version": version,
+                                     "header_lines": lines, "block": block} | more)
+                        size += len(block or b"") + 256
                         if size >= batch_bytes:
-                            yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                            cols = {name: [] for name, _ in fields}
-                            size = 0
+                            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                            rows, size = [], 0
                 except Exception as exc:
                     if not _skip(exc, ignore_corrupt, ignore_missing):
                         raise ArchiveError(f"cannot read {split['path']}: {exc}") from exc
-                    print(f"skipped unreadable archive {split['path']}: {exc}", file=sys.stderr)
-        if cols["file_path"]:
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return read
 
 
-def make_boundary_scan(lenient: bool, ignore_corrupt: bool, ignore_missing: bool):
-    """The mapInArrow function finding each split's first record and chain end."""
-    out_schema = pa.schema([("split_id", pa.int64()), ("first_start", pa.int64()), ("chain_end", pa.int64()),
-                            ("inflated", pa.int64()), ("error", pa.string())])
+def make_damage_report(lenient: bool):
+    """The mapInArrow function naming each split that cannot be read to its end, and why."""
 
-    def scan(batches):
+    def read(batches):
         for batch in batches:
-            rows = {k: [] for k in out_schema.names}
             for split in batch.to_pylist():
-                first = chain = None
-                inflated = 0
-                error = None
+                count = 0
+                try:
+                    for _ in _records_of(split, lenient, False):
+                        count += 1
+                except Exception as exc:
+                    if not _skip(exc, True, True):
+                        raise
+                    yield pa.RecordBatch.from_pydict({"file_path": [split["file_path"]], "records": [count],
+                                                      "reason": [str(exc)]})
+
+    return read
+
+
+def _bounds(f, split: dict, lenient: bool, first: int | None) -> dict:
+    """Where a range's first record (or member) starts, where its last one ends, and its inflated size."""
+    if first is None:
+        return {"first": None, "chain_end": None, "inflated": 0}
+    if split["mode"] == "plain":
+        src = _plain(f, first)
+        for _ in _records(src, split["end"], lenient, False) if first or src.to_version_line() else ():
+            pass
+        return {"first": first, "chain_end": src.at, "inflated": 0}
+    end, size = first, 0
+    for member in _members(f, first, split["end"]):
+        while member.read():
+            pass
+        end, size = member.end, size + member.size
+    return {"first": first, "chain_end": end, "inflated": size}
+
+
+def make_boundary_scan(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, in_order: bool = False):
+    """The mapInArrow function finding each range's bounds.
+
+    Ranges are looked at on their own; with ``in_order`` a row holds all ranges
+    of a file, and each starts where the records of the one before end.
+    """
+    schema = pa.schema([("split_id", pa.int64()), ("first", pa.int64()), ("chain_end", pa.int64()),
+                        ("inflated", pa.int64()), ("error", pa.string())])
+
+    def scan(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            end = 0
+            for split in row["splits"] if in_order else [row]:
                 try:
                     with _open(split["path"]) as f:
-                        if split["mode"] == "plain":
-                            for pos, _, _, _, nxt in _plain_records(f, split["path"], split["start"], split["end"],
-                                                                    lenient, True):
-                                first = pos if first is None else first
-                                chain = nxt
+                        if in_order:
+                            first = end if end < split["end"] else None
+                        elif split["start"] == 0:
+                            first = 0
+                        elif split["mode"] == "plain":
+                            first = _first_record(f, split["start"], split["end"], lenient)
                         else:
-                            last_member = None
-                            for _, _, _, _, nxt, n in _member_records(f, split["path"], split["start"],
-                                                                      split["end"], 0, lenient):
-                                if last_member != nxt:
-                                    inflated += n
-                                    last_member = nxt
-                                chain = nxt
-                            first = _member_candidates(f, split["start"], split["end"]) \
-                                if split["start"] > 0 else (0 if chain is not None else None)
+                            first = next(_member_starts(f, split["start"], split["end"]), None)
+                        found = _bounds(f, split, lenient, first) | {"error": None}
+                        end = found["chain_end"] or end
                 except Exception as exc:
-                    if not _skip(exc, ignore_corrupt, ignore_missing):
+                    # A range that starts at a false record is mended by the scan in order.
+                    if in_order and not _skip(exc, ignore_corrupt, ignore_missing):
                         raise ArchiveError(f"cannot read {split['path']}: {exc}") from exc
-                    error = str(exc)
-                rows["split_id"].append(split["split_id"])
-                rows["first_start"].append(first)
-                rows["chain_end"].append(chain)
-                rows["inflated"].append(inflated)
-                rows["error"].append(error)
-            yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
+                    found = {"first": first if in_order else None, "chain_end": None, "inflated": 0, "error": str(exc)}
+                    end = sys.maxsize
+                yield pa.RecordBatch.from_pylist([{"split_id": split["split_id"]} | found], schema=schema)
 
     return scan
 
@@ -430,8 +470,9 @@ def _session_wall_time(spark: SparkSession, when) -> str:
 
 
 def list_archives(spark: SparkSession, paths, *, path_glob: str | None = None, recursive: bool = False,
-                  modified_before=None, modified_after=None, ignore_missing: bool = False) -> DataFrame:
-    """File listing (path, length, modificationTime, partition columns) without file content.
+                  modified_before=None, modified_after=None, ignore_missing: bool = False,
+                  content: bool = False) -> DataFrame:
+    """File listing (path, length, modificationTime, partition columns), without file content unless asked for.
 
     Modification-time bounds may be aware datetimes or ISO text ending in Z.
     """
@@ -449,7 +490,7 @@ def list_archives(spark: SparkSession, paths, *, path_glob: str | None = None, r
     if isinstance(paths, str):
         paths = [paths]
     listing = reader.load(list(dict.fromkeys(paths)))
-    return listing.drop("content").dropDuplicates(["path"])
+    return listing if content else listing.drop("content").dropDuplicates(["path"])
 
 
 def read_archive_records(
@@ -459,6 +500,7 @@ def read_archive_records(
     split_bytes: int | None = None,
     split_gzip: bool = False,
     lenient: bool = False,
+    with_blocks: bool = True,
     ignore_corrupt_files: bool = False,
     ignore_missing_files: bool = False,
     partition_where: Column | None = None,
@@ -468,77 +510,99 @@ def read_archive_records(
     modified_after=None,
     relative_to: str | None = None,
     listing: DataFrame | None = None,
+    report_damage: bool = False,
 ) -> DataFrame:
     """Framed records of archive files, one row per record.
 
     ``split_bytes`` cuts uncompressed files (and, with ``split_gzip``, files of
     concatenated gzip members) into ranges; it defaults to
     ``spark.sql.files.maxPartitionBytes`` and 0 reads every file whole.
+    ``with_blocks=False`` leaves blocks null and seeks past them.
     ``relative_to`` turns ``file_path`` into a path relative to that root.
     ``listing`` may supply a file listing made earlier by ``list_archives``.
+    ``report_damage`` returns, instead of records, a row for each file that is
+    missing or damaged: file_path, the records before the damage, and the reason.
+
+    Local files are opened by the tasks.  Files in any other store are read
+    whole by Spark itself, so every filesystem that Spark is set up for works.
     """
     if split_bytes is None:
-        split_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).rstrip("b") or 134217728)
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        split_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+    select = dict(path_glob=path_glob, recursive=recursive, modified_before=modified_before,
+                  modified_after=modified_after, ignore_missing=ignore_missing_files)
     if listing is None:
-        listing = list_archives(spark, paths, path_glob=path_glob, recursive=recursive,
-                                modified_before=modified_before, modified_after=modified_after,
-                                ignore_missing=ignore_missing_files)
+        listing = list_archives(spark, paths, **select)
+        if not listing.where(~F.col("path").startswith("file:")).isEmpty():
+            listing, split_bytes = list_archives(spark, paths, content=True, **select), 0
     if partition_where is not None:
         listing = listing.where(partition_where)
-    part_cols = [c for c in listing.columns if c not in ("path", "modificationTime", "length")]
+    stored = [c for c in listing.columns if c == "content"]
+    part_cols = [c for c in listing.columns if c not in ("path", "modificationTime", "length", "content")]
     low = F.lower(F.col("path"))
-    codec_col = F.when(low.endswith(".gz"), "gzip").when(low.endswith(".bz2"), "bzip2") \
-        .when(low.endswith(".deflate"), "deflate").when(low.endswith(".zst") | low.endswith(".zstd"), "zstd") \
-        .otherwise("none")
-    listing = listing.withColumn("codec", codec_col)
-    splittable = ((F.col("codec") == "none") | ((F.col("codec") == "gzip") & F.lit(bool(split_gzip)))) \
-        & F.lit(split_bytes > 0)
+    codec = F.lit("none")
+    for ending, name in CODECS.items():
+        codec = F.when(low.endswith(ending), name).otherwise(codec)
+    can_split = (codec == "none") | (codec == "gzip") & F.lit(bool(split_gzip))
     step = max(int(split_bytes), 1)
-    starts = F.when(splittable & (F.col("length") > 0),
-                    F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long"))) \
-        .otherwise(F.array(F.lit(0).cast("long")))
-    mode = F.when(F.col("codec") == "none", "plain").when(splittable, "members").otherwise(F.col("codec"))
+    cut = can_split & F.lit(split_bytes > 0) & (F.col("length") > step)
+    zero = F.lit(0).cast("long")
+    starts = F.when(cut, F.sequence(zero, F.col("length") - 1, F.lit(step).cast("long"))).otherwise(F.array(zero))
     file_path = F.col("path")
     if relative_to is not None:
         root = relative_to.rstrip("/") + "/"
         if root.startswith("/"):
             root = "file:" + root
         file_path = F.regexp_replace(F.col("path"), "^" + _regex_quote(root), "")
-    splits = listing.select("path", file_path.alias("file_path"), "length", "codec", mode.alias("mode"),
-                            *part_cols, F.posexplode(starts).alias("idx", "start"))
-    splits = splits.withColumn("end", F.when(splittable, F.least(F.col("start") + step, F.col("length")))
-                               .otherwise(F.col("length"))) \
-        .withColumn("split_id", F.xxhash64("path", "start"))
-    splits = splits.withColumn("base", F.lit(0).cast("long"))
-    needs_check = splits.where(F.col("mode").isin("plain", "members"))
-    bounds = needs_check.select("split_id", "path", "mode", "start", "end", "base").repartition(
-        "split_id").mapInArrow(make_boundary_scan(lenient, ignore_corrupt_files, ignore_missing_files),
-                               BOUNDARY_SPARK)
-    checked = needs_check.join(bounds, "split_id")
-    w = Window.partitionBy("path").orderBy("start")
-    prev_end = F.max("chain_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    expected = F.coalesce(prev_end, F.lit(0))
-    owns_nothing = F.col("first_start").isNull()
-    ok = (F.col("error").isNotNull()
-          | F.when(expected >= F.col("end"), owns_nothing)
-          .otherwise(F.when(F.col("start") == 0, F.lit(True)).otherwise(F.col("first_start") == expected)))
-    checked = checked.withColumn("ok", ok).withColumn(
-        "base", F.coalesce(F.sum("inflated").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    bad = checked.where(~F.col("ok")).select("path", "start").limit(1).collect()
-    if bad:
-        raise ArchiveError(
-            f"cannot confirm the record boundary of {bad[0]['path']} at byte {bad[0]['start']}; "
-            "read it with split_bytes=0")
-    member_bases = checked.where(F.col("mode") == "members").select("split_id", F.col("base").alias("b"))
-    splits = splits.join(member_bases, "split_id", "left").withColumn("base", F.coalesce("b", "base")).drop("b")
-    splits = splits.repartition(F.col("split_id"))
-    extra, ddl = [], []
-    for name in part_cols:
-        dtype = listing.schema[name].dataType
-        extra.append((name, _arrow_type(dtype)))
-        ddl.append(f"`{name}` {dtype.simpleString()}")
-    out = ", ".join([RECORD_SPARK] + ddl)
-    return splits.mapInArrow(make_reader(lenient, ignore_corrupt_files, ignore_missing_files, extra), out)
+    splits = listing.select("path", file_path.alias("file_path"), "length", *stored, *part_cols, cut.alias("cut"),
+                            F.when(codec == "none", "plain").when(cut, "members").otherwise(codec).alias("mode"),
+                            F.explode(starts).alias("start"))
+    splits = splits.withColumns({"end": F.when(F.col("cut"), F.least(F.col("start") + step, F.col("length")))
+                                .otherwise(F.col("length")), "split_id": F.xxhash64("path", "start")})
+    if stored:
+        splits = splits.withColumns({"first": zero, "base": zero})
+    else:
+        # A number of partitions that is asked for stays: the byte ranges are few rows but much work.
+        ranges, data = splits.agg(F.count("*"), F.coalesce(F.sum(F.col("end") - F.col("start")), zero)).first()
+        tasks = max(1, min(ranges, max(data // (128 << 20) + 1, 4 * spark.sparkContext.defaultParallelism)))
+        options = lenient, ignore_corrupt_files or report_damage, ignore_missing_files or report_damage
+        bounds = _confirmed_bounds(splits.where("cut"), tasks, *options) if split_bytes else None
+        if bounds is None:
+            splits = splits.withColumns({"first": zero, "base": zero})
+        else:
+            splits = splits.join(bounds, "split_id", "left").withColumns(
+                {"first": F.when(F.col("cut"), F.col("first")).otherwise(zero), "base": F.coalesce("base", zero)})
+        splits = splits.repartition(tasks, "split_id")
+    if report_damage:
+        return splits.mapInArrow(make_damage_report(lenient), SKIPPED_SPARK)
+    extra = [(name, _arrow_type(listing.schema[name].dataType)) for name in part_cols]
+    ddl = [f"`{name}` {listing.schema[name].dataType.simpleString()}" for name in part_cols]
+    reader = make_reader(lenient, ignore_corrupt_files, ignore_missing_files, extra, with_blocks)
+    return splits.mapInArrow(reader, ", ".join([RECORD_SPARK] + ddl))
+
+
+def _confirmed_bounds(ranges: DataFrame, tasks: int, *options: bool) -> DataFrame | None:
+    """(split_id, first, base) of the ranges of cut files; None without such files.
+
+    Every range must start where the records of those before it end.  Files in
+    which one does not, because a block holds what looks like a record, are gone
+    through again in order.
+    """
+    ranges = ranges.select("split_id", "path", "mode", "start", "end")
+    if ranges.isEmpty():
+        return None
+    found = ranges.repartition(tasks, "split_id").mapInArrow(make_boundary_scan(*options), BOUNDARY_SPARK).cache()
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    due = F.coalesce(F.max("chain_end").over(before), F.lit(0))
+    ok = F.col("error").isNull() & F.when(due >= F.col("end"), F.col("first").isNull()).otherwise(
+        F.coalesce(F.col("first") == due, F.lit(False)))
+    doubted = ranges.join(found, "split_id").withColumn("ok", ok).where("not ok").select("path").distinct()
+    files = ranges.join(doubted, "path").groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "split_id", "path", "mode"))).alias("splits"))
+    mended = files.mapInArrow(make_boundary_scan(*options, in_order=True), BOUNDARY_SPARK).cache()
+    bounds = found.join(mended.select("split_id"), "split_id", "left_anti").union(mended)
+    return ranges.join(bounds, "split_id").select(
+        "split_id", "first", F.coalesce(F.sum("inflated").over(before), F.lit(0)).alias("base"))
 
 
 def _arrow_type(dtype: T.DataType):

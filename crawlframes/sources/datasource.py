@@ -61,10 +61,10 @@ class WarcReader(DataSourceReader):
         if partition is None:
             return
         path = partition.path
-        with archive._open(path) as f:
-            codec = archive.codec_of(path)
-            for pos, version, lines, block, _ in archive._whole_records(f, path, codec, self.lenient):
-                yield (path, pos, version, lines, bytes(block))
+        codec = archive.codec_of(path)
+        split = {"path": path, "mode": "plain" if codec == "none" else codec, "first": 0, "end": sys.maxsize}
+        for pos, version, lines, block in archive._records_of(split, self.lenient, True):
+            yield (path, pos, version, lines, block)
 
 
 class WarcDataSource(DataSource):

@@ -82,21 +82,18 @@ def reason(version, lines):
     return None
 
 
+CHUNK = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+
+
 def dechunk(data):
-    out, pos = [], 0
-    while pos < len(data):
-        eol = data.find(b"\r\n", pos)
-        if eol < 0:
-            break
-        try:
-            size = int(data[pos:eol].split(b";")[0].strip(), 16)
-        except ValueError:
-            break
-        if size == 0:
-            break
-        out.append(data[eol + 2:eol + 2 + size])
-        pos = eol + 2 + size + 2
-    return b"".join(out)
+    if not CHUNK.match(data):
+        return data
+    out = b""
+    while (m := CHUNK.match(data)) and int(m[1], 16):
+        size = int(m[1], 16)
+        out += data[m.end():m.end() + size]
+        data = data[m.end() + size + 2:]
+    return out
 
 
 RESPONSE = re.compile(r"HTTP/\d\.\d \d{3}( [^\r\n]*)?")
