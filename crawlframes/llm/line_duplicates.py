@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,7 +146,17 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
         scratch.drop(table)
     left = F.filter(F.split(F.col(text_column), "\n", -1), lambda _, i: ~F.array_contains(removed_column, i))
     text = F.when(F.col(removed_column).isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
-    return documents.join(removed, key == F.col(row_column), "left").drop(row_column).withColumn(text_column, text)
+    # Only documents that lose lines go through the join with their text.
+    marked = KeyFilter(removed.select(row_column))
+
+    @F.pandas_udf("boolean")
+    def may_lose(keys: pd.Series) -> pd.Series:
+        return pd.Series(marked.passes(keys.to_numpy()))
+
+    touched = may_lose(key)
+    shorter = documents.where(touched).join(removed, key == F.col(row_column), "left").drop(row_column).withColumn(text_column, text)
+    whole = documents.where(~touched).withColumn(removed_column, F.lit(None).cast("array<int>"))
+    return whole.unionByName(shorter)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
