@@ -50,11 +50,14 @@ def _fit_linear(rows: np.ndarray, columns: np.ndarray, ratio: np.ndarray, label:
     """Logistic regression by Adam on rows whose present features have the value `ratio`."""
     weight, bias = np.zeros(len(ratio)), float(np.log((label.sum() + 1) / (len(label) - label.sum() + 1)))
     first, second = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
+    # A block at a time, so that the steps need little memory beside the rows themselves.
+    blocks = [slice(i, i + (1 << 20)) for i in range(0, len(rows), 1 << 20)]
     for step in range(1, rounds + 1):
         scaled = weight * ratio
-        total = bias + np.bincount(rows, scaled[columns], len(label))
+        total = sum((np.bincount(rows[b], scaled[columns[b]], len(label)) for b in blocks), np.full(len(label), bias))
         off = (1 / (1 + np.exp(-np.clip(total, -500, 500))) - label) / len(label)
-        slope = np.append(np.bincount(columns, off[rows], len(ratio)) * ratio + penalty * weight, off.sum())
+        held = sum((np.bincount(columns[b], off[rows[b]], len(ratio)) for b in blocks), np.zeros(len(ratio)))
+        slope = np.append(held * ratio + penalty * weight, off.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = 0.03 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
         weight, bias = weight - move[:-1], bias - float(move[-1])
@@ -101,10 +104,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
                 yield i, _found(text, feature).tolist()
 
     found = map_rows(rows, "id long, found array<int>", present).toArrow().sort_by("id")
-    lists = [np.array(x, np.int64) for x in found["found"].to_pylist()]
+    lists = found["found"].combine_chunks()
     marks = np.array([label[i] for i in found["id"].to_pylist()], float)
-    weight, bias = _fit_linear(np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
-                               np.concatenate(lists or [np.zeros(0, np.int64)]), np.log(p / q)[best], marks)
+    weight, bias = _fit_linear(np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy()),
+                               lists.flatten().to_numpy(), np.log(p / q)[best], marks)
     return ToxicityModel(feature, weight, bias)
 
 
