@@ -106,8 +106,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     found = map_rows(rows, "id long, found array<int>", present).toArrow().sort_by("id")
     lists = found["found"].combine_chunks()
     marks = np.array([label[i] for i in found["id"].to_pylist()], float)
-    weight, bias = _fit_linear(np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy()),
-                               lists.flatten().to_numpy(), np.log(p / q)[best], marks)
+    weight, bias = _fit_linear(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()),
+                               lists.flatten().to_numpy().astype(np.int64), np.log(p / q)[best], marks)
     return ToxicityModel(feature, weight, bias)
 
 
