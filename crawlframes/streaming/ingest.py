@@ -34,13 +34,20 @@ def start_ingest(spark: SparkSession, landing_path: str, records_by_kind: dict[s
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(F.col("kind").isin(*records_by_kind)).select("file_path", "kind", "crawl", "segment") \
-            .withColumn("ingest_batch", F.lit(batch_id).cast("long"))
-        rows = table_rows(records, files, extra=["ingest_batch"])
+            .withColumn("ingest_batch", F.lit(batch_id).cast("long")).persist()
+        # The bounds reach the scan, which passes over row groups of other files; the join is exact.
+        low, high = files.agg(F.min("file_path"), F.max("file_path")).first()
+        if low is None:
+            files.unpersist()
+            return
+        arrived = records.where(F.col("file_path").between(low, high))
+        rows = table_rows(arrived, files, extra=["ingest_batch"])
         rows.select(*TABLE_COLUMNS, "ingest_batch").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("crawl", "kind", "ingest_batch") \
             .parquet(table_path)
-        quarantined(records, files, extra=["ingest_batch"]).write.mode("overwrite") \
+        quarantined(arrived, files, extra=["ingest_batch"]).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_batch").parquet(quarantine_path)
+        files.unpersist()
 
     writer = listing_stream(spark, landing_path, files_per_trigger).writeStream.foreachBatch(ingest) \
         .option("checkpointLocation", checkpoint_path)
@@ -49,12 +56,12 @@ def start_ingest(spark: SparkSession, landing_path: str, records_by_kind: dict[s
 
 
 def hourly_host_captures(spark: SparkSession, landing_path: str, warc_records: DataFrame, *,
-                         late_after: str = "6 hours", files_per_trigger: int = 1) -> DataFrame:
+                         late_after: str = "30 days", files_per_trigger: int = 1) -> DataFrame:
     """Streaming DataFrame of capture counts per UTC hour and host.
 
     Records whose capture time is more than ``late_after`` behind the latest
-    capture seen are dropped by the watermark, and an hour's count is emitted
-    once the watermark passes its end.
+    capture seen are dropped by the watermark.  Every archive file spans its
+    whole crawl, so the delay has to be longer than a crawl takes.
     """
     files = listing_stream(spark, landing_path, files_per_trigger).where(F.col("kind") == "warc") \
         .select("file_path")
@@ -65,3 +72,22 @@ def hourly_host_captures(spark: SparkSession, landing_path: str, warc_records: D
     counts = caps.groupBy(F.window("warcDate", "1 hour").alias("w"), urls.host(F.col("warcTargetUri")).alias("host")) \
         .agg(F.count(F.lit(1)).alias("captures"))
     return counts.select(F.col("w.start").alias("hour"), "host", "captures")
+
+
+def start_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str, *,
+                        available_now: bool = True) -> StreamingQuery:
+    """Write the counts of ``hourly_host_captures`` as they change, open hours included.
+
+    A batch that runs again after a stop appends the same counts again, which
+    ``read_hourly_counts`` takes once.
+    """
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path) \
+        .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(table_path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest count per hour and host; counts only grow, so it is the greatest."""
+    changes = spark.read.schema("hour timestamp, host string, captures long").parquet(table_path)
+    return changes.groupBy("hour", "host").agg(F.max("captures").alias("captures"))
