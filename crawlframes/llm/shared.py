@@ -140,10 +140,10 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def blocks_of(rows: Column) -> Column:
-    """Number of blocks for a group: one when small; then blocks grow as the root of the
+def blocks_of(rows: Column, least: int = BLOCK_ROWS[0]) -> Column:
+    """Number of blocks for a group: one up to `least` rows; then blocks grow as the root of the
     group, so that copies of a row per block pair and rows per block both stay moderate."""
-    size = F.least(F.lit(float(BLOCK_ROWS[1])), F.greatest(F.lit(float(BLOCK_ROWS[0])), 2.7 * F.sqrt(rows)))
+    size = F.least(F.lit(float(BLOCK_ROWS[1])), F.greatest(F.lit(float(least)), 2.7 * F.sqrt(rows)))
     return F.ceil(rows / size).cast("int")
 
 

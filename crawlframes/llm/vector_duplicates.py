@@ -144,7 +144,7 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_colu
                                    "vector binary, cells array<int>, codes binary, error double", place), "placed")
     looks = placed.select("*", F.posexplode("cells").alias("place", "cell"))
     sizes = scratch.save(placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(
-        blocks_of(F.count("*")).alias("blocks")), "sizes")
+        blocks_of(F.count("*"), least=2048).alias("blocks")), "sizes")
     pairs = to_block_pairs(looks.join(sizes, "cell"), F.col("digest"), F.col("blocks"))
 
     def search(key, table):
