@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from crawlframes.llm import language_model
 from crawlframes.llm.language_model import is_held_out, new_weights, score_documents, slopes, class_scores
 from crawlframes.llm.packing import read_ranks
 from crawlframes.llm.quality import FEATURES, judge_quality, learn_rules, text_counts
@@ -96,3 +97,13 @@ def test_scores(spark):
         assert (r.n_tokens, r.n_known) == (len(words), sum(times[w] > 0 for w in words))
         assert math.isfinite(r.score) and r.score < 0
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), read_ranks()).count() == 0
+
+
+def test_rare_pairs_count_in_full(spark, monkeypatch):
+    rows = [(i, sentence(i, 60) + f" Rare{i % 40}! qu{'xzvw'[i % 4]}{'jkq'[i % 3]}") for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.score, r.base_score, r.n_known) for r in score_documents(documents, read_ranks()).collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "HEAVY", 100)  # most words and pairs are now looked up in joins
+    joined = scores()
+    assert all(np.allclose(joined[i], whole[i], rtol=1e-6) for i in whole)
