@@ -107,3 +107,25 @@ def test_rare_pairs_count_in_full(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HEAVY", 100)  # most words and pairs are now looked up in joins
     joined = scores()
     assert all(np.allclose(joined[i], whole[i], rtol=1e-6) for i in whole)
+
+
+def test_attention_trains_on_every_subword():
+    ranks = read_ranks()
+    subwords = language_model.Subwords(ranks)
+    classes = np.arange(subwords.size)  # each subword is its own class, so that targets spell the text
+    counts = language_model.Counts(classes, np.zeros((1, 1)), np.zeros(subwords.size), np.ones(subwords.size),
+                                   np.zeros(0, np.int64), np.zeros(0), np.zeros((subwords.size + 1) * language_model.CLASSES + subwords.size))
+    model = language_model.LanguageModel(ranks, counts, np.arange(subwords.size + 1), {})
+    texts = {i: sentence(i, words) for i, words in enumerate([3, 1, 40, 0, 9000, 25, 700, 12, 5, 80, 2, 1600])}
+    expected = Counter()
+    for i, text in texts.items():
+        if not is_held_out(i):
+            expected.update(subwords.split([*split_words(text), b""])[0].tolist())
+    runs = list(language_model.training_runs(model, list(texts), list(texts.values())))
+    near, last, target = language_model.run_inputs(model, [r[1] for r in runs], [r[2] for r in runs])
+    assert Counter(target[target >= 0].tolist()) == expected and len(near) == sum(r[0] for r in runs)
+    # Cut into runs or not, a window sees the same subwords.
+    long = subwords.split([*split_words(texts[4]), b""])[0]
+    at, ends = model.windows(long, np.array([len(long)]))
+    whole = {tuple(row) for row in np.concatenate(model.inputs(long, at, ends, np.zeros_like(at)), 1).tolist()}
+    assert whole <= {tuple(row) for row in np.concatenate([near, last, target], 1).tolist()}
