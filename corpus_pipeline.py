@@ -38,14 +38,18 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
 
 
 def mix_by_source(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Put the documents into an order in which every stretch follows the sources' target weights."""
-    mixed, place = mix_sources(documents)
-    return mixed.orderBy(f"{place}.slot", f"{place}.place").drop(place)
+    """Give the documents places, in a last column, by which every stretch follows the sources' target weights."""
+    return mix_sources(documents)[0]
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Place of every document's tokens in sequences of 2048."""
-    return pack_pieces(tokenize_pieces(documents, read_ranks()))
+    """Place of every document's tokens in sequences of 2048, which follow the order of the mix.
+
+    Short stretches are packed by themselves, so that pieces stay near their places.
+    """
+    slot = F.col(f"{documents.columns[-1]}.slot")
+    pieces = tokenize_pieces(documents, read_ranks(), position=slot)
+    return pack_pieces(pieces, group_rows=2000, position_column="position").drop("position")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.llm.shared import Scratch, map_rows, read_table
@@ -36,25 +36,29 @@ def cut(count: int, length: int) -> list[tuple[int, int]]:
 
 
 def tokenize_pieces(documents: DataFrame, ranks: bytes, length: int = 2048, end_id: int = 0,
-                    id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False) -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text", keep_ids: bool = False,
+                    position: Column | None = None) -> DataFrame:
     """Token pieces of every document; each document ends with `end_id`.
 
     Only documents of more than `length` tokens are cut.  A null text is an
     empty one.  `ids_crc32` is the checksum of the piece's ids as little-endian
-    32-bit numbers; `keep_ids` adds the ids themselves.
+    32-bit numbers; `keep_ids` adds the ids themselves.  `position` adds a column
+    of that name, the same whole number for all pieces of a document.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def pieces(docs, texts):
+    def pieces(docs, texts, *positions):
         encode = encoder(shared.value).encode_ordinary
-        for doc, text in zip(docs, texts):
+        for doc, text, *where in zip(docs, texts, *positions):
             ids = np.array([*encode(text or ""), end_id], "<u4")
             for number, (start, size) in enumerate(cut(len(ids), length)):
                 part = ids[start : start + size]
-                yield (doc, number, start, size, zlib.crc32(part.tobytes())) + ((part.tolist(),) if keep_ids else ())
+                yield (doc, number, start, size, zlib.crc32(part.tobytes()), *([part.tolist()] if keep_ids else []), *where)
 
-    rows = documents.select(F.col(id_column).cast("long"), F.col(text_column))
-    return map_rows(rows, PIECES + ", ids array<int>" * keep_ids, pieces)
+    placed = position is not None
+    rows = documents.select(F.col(id_column).cast("long"), F.col(text_column),
+                            *([position.cast("long").alias("position")] if placed else []))
+    return map_rows(rows, PIECES + ", ids array<int>" * keep_ids + ", position long" * placed, pieces)
 
 
 def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
@@ -107,17 +111,18 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _packer(capacity: int, step: int, last: bool):
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        return _pack_group(key[0].as_py(), table, capacity, step, last)
+        return _pack_group(table, capacity, step, last)
 
     return pack
 
 
-def _pack_group(part: int, table: pa.Table, capacity: int, step: int, last: bool) -> pa.Table:
+def _pack_group(table: pa.Table, capacity: int, step: int, last: bool) -> pa.Table:
     """Pack one partition and decide which of its sequences are final.
 
     The bound certifies how many sequences too many there may be.  The emptiest
     sequences whose free room adds up to one more than that go back to be packed
-    with those of other partitions; all others stay.
+    with those of other partitions; all others stay.  A sequence gets its number
+    by the place of its largest piece.
     """
     sizes = table["length"].to_numpy()
     bins, offsets = best_fit(sizes, capacity)
@@ -129,26 +134,41 @@ def _pack_group(part: int, table: pa.Table, capacity: int, step: int, last: bool
     if not last:
         back[order[: np.searchsorted(freed, (gap + 1) * capacity) + 1]] = True
         back &= room > 0
-    number = (step << 56) + (part << 28) + bins
-    table = table.drop_columns(["part"])
-    return (table.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offsets))
+    largest = np.argsort(-sizes, kind="stable")
+    place = table["place"].to_numpy()[largest[np.unique(bins[largest], return_index=True)[1]]]
+    order = np.argsort(place, kind="stable")
+    turn = np.zeros(len(place), np.int64)  # among the sequences of the same place
+    turn[order] = np.arange(len(place)) - np.searchsorted(place[order], place[order])
+    number = (place << 29) + (step << 24) + turn
+    table = table.drop_columns(["part", "place"])
+    return (table.append_column("sequence_id", pa.array(number[bins])).append_column("offset", pa.array(offsets))
             .append_column("final", pa.array(~back[bins])))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20000,
+                position_column: str | None = None) -> DataFrame:
     """Add sequence_id and offset to rows that have a `length` of 1 to `capacity`.
 
     Rows are dealt evenly to partitions of about `group_rows` rows, whatever
     their document or source.  Partitions that may hold sequences too many pass
     their emptiest ones on; these are mixed and packed again until they fit one
     partition.  Other columns are kept.
+
+    With a `position_column` (whole numbers from 0 on) partitions are consecutive
+    stretches of it instead, and the sequences in the order of their ids follow it.
     """
     scratch = Scratch(pieces.sparkSession, "packing")
     left, done, step = scratch.save(pieces, "pieces"), None, 0
     names = left.columns
     while True:
         parts = max(1, -(-left.count() // group_rows))
-        dealt = left.withColumn("part", F.pmod(F.xxhash64(F.lit(step), *names), F.lit(parts)))
+        if position_column:
+            place = F.col(position_column)
+            end = (left.agg(F.max(place)).first()[0] or 0) + 1
+            part = F.floor(place * parts / end)
+        else:
+            place = part = F.pmod(F.xxhash64(F.lit(step), *names), F.lit(parts))
+        dealt = left.withColumns({"part": part.cast("long"), "place": place.cast("long")})
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in left.schema)
         packed = scratch.save(dealt.groupBy("part").applyInArrow(
             _packer(capacity, step, parts == 1), f"{schema}, sequence_id long, offset long, final boolean"), f"packed-{step}")
