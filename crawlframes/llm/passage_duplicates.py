@@ -11,6 +11,8 @@ from crawlframes.llm.shared import Scratch, hash_windows, hash_words, map_rows,
 #: A unit is a run of WORDS words; of every GUARD units in a row at least one is looked up.
 #: So no passage of WORDS + GUARD - 1 = 50 words or more is missed, wherever it starts.
 WORDS, GUARD = 30, 21
+#: Neighbouring units start at most GUARD words apart, and those that are kept less than GUARD + STRETCH.
+STRETCH = WORDS - GUARD
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
@@ -27,7 +29,8 @@ def chosen_units(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Number of the first word, and digest, of the units that are looked up.
 
     The smallest digest among GUARD neighbours is chosen, so equal passages
-    choose equal units.  Of a long run of equal units every GUARD-th is enough.
+    choose equal units.  Where a word or line repeats, equal units follow each
+    other; those kept start less than WORDS words apart, so that their spans join.
     """
     digests = hash_windows(hash_words(split_words(text)), WORDS)
     if len(digests) < GUARD:
@@ -35,8 +38,10 @@ def chosen_units(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     else:
         near = np.lib.stride_tricks.sliding_window_view(digests, GUARD)
         at = np.unique(near.argmin(1) + np.arange(len(near)))
-        same = np.concatenate([[False], digests[at[1:]] == digests[at[:-1]]])
-        at = at[~same | (at % GUARD == 0)]
+        # Of each run of equal units: the first in every stretch of STRETCH words, and the last.
+        opens = np.concatenate([[True], digests[at[1:]] != digests[at[:-1]]])
+        stretch = (at - at[np.maximum.accumulate(np.where(opens, np.arange(len(at)), 0))]) // STRETCH
+        at = at[opens | np.append(opens[1:], True) | np.concatenate([[True], stretch[1:] != stretch[:-1]])]
     return at, digests[at].view(np.int64)
 
 

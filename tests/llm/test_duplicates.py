@@ -8,7 +8,7 @@ import pytest
 
 from crawlframes.llm.line_duplicates import one_edit_apart, remove_repeated_lines
 from crawlframes.llm.near_duplicates import near_duplicates, sketch
-from crawlframes.llm.passage_duplicates import repeated_passages
+from crawlframes.llm.passage_duplicates import chosen_units, repeated_passages
 from crawlframes.llm.shared import connected_components, Scratch, split_words
 from crawlframes.llm.vector_duplicates import unit_vector, vector_duplicates
 
@@ -153,3 +153,15 @@ def test_passages_are_found_wherever_they_start(spark):
     for r in found:
         part = whole[r.doc_id][r.start:r.end]
         assert r.first_id == 1 and part in shared and len(part.split()) >= 30
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 10, 14, 20, 21, 25])
+def test_passages_of_one_repeated_line(period):
+    block = "\n".join([text(300 + period, period)] * (600 // period))
+    first, second = (chosen_units(f"{text(a, 43)} {block} {text(b, 60)}") for a, b in ((301, 302), (303, 304)))
+    shared = second[0][np.isin(second[1], first[1])]
+    covered = np.zeros(800, bool)
+    for at in shared:
+        covered[at:at + 30] = True
+    assert covered[43 + 20:43 + len(block.split()) - 20].all()
+    assert np.diff(shared).max() < 30  # the spans join
