@@ -1,4 +1,4 @@
-"""Find passages that an earlier document holds already, with their places in the text."""
+"""Find passages that occurred before, in an earlier document or the same one, with their places in the text."""
 
 from __future__ import annotations
 
@@ -46,11 +46,12 @@ def chosen_units(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans of text that a document with a smaller id holds as well.
+    """Spans of text that occurred before: in a document with a smaller id, or earlier in the same one.
 
     Returns one row per span: the id, start and end (in characters of the
     original text, end excluded) and first_id, a document that has the passage
-    and keeps it.  Words are compared with A-Z lower-cased and white space
+    and keeps it; that is the same document if the passage repeats within it.
+    Occurrences that overlap the first one are not reported.  Words are compared with A-Z lower-cased and white space
     ignored.  All passages of 50 words or more are found, and none below 30.
 
     Null texts and rows without an id have no spans.  Rows that share an id
@@ -68,9 +69,11 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = scratch.save(map_rows(rows, "id long, digest long, start int, end int", units), "units")
-    repeated = scratch.save(found.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                            .where("first_id != last_id").drop("last_id"), "repeated")
-    later = found.join(repeated, "digest").where("id > first_id").select("id", "start", "end", "first_id")
+    place = F.struct("id", "start", "end")
+    repeated = scratch.save(found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                            .where("last.id > first.id or last.start >= first.end")
+                            .select("digest", F.col("first.id").alias("first_id"), F.col("first.end").alias("first_end")), "repeated")
+    later = found.join(repeated, "digest").where("id > first_id or start >= first_end").select("id", "start", "end", "first_id")
     before = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     opens = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True)).cast("int")
     spans = later.withColumn("opens", opens).withColumn(

@@ -165,3 +165,15 @@ def test_passages_of_one_repeated_line(period):
         covered[at:at + 30] = True
     assert covered[43 + 20:43 + len(block.split()) - 20].all()
     assert np.diff(shared).max() < 30  # the spans join
+
+
+def test_passages_that_repeat_within_a_document(spark):
+    shared = text(400, 80)
+    first, second, third = text(401, 50), text(402, 70), text(403, 45)
+    rows = [(1, f"{first} {shared} {second} {shared} {third} {shared}"), (2, text(404, 200)), (3, shared)]
+    found = sorted(repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [(r.doc_id, r.first_id) for r in found] == [(1, 1), (1, 1), (3, 1)]
+    whole = dict(rows)
+    starts = [len(f"{first} {shared} {second} "), len(f"{first} {shared} {second} {shared} {third} "), 0]
+    for r, start in zip(found, starts):
+        assert start <= r.start < r.end <= start + len(shared) and len(whole[r.doc_id][r.start:r.end].split()) >= 40
