@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +43,7 @@ NOTICES = {
     "All-rights-reserved": ["All rights reserved."],
 }
 
-#: Whole licences that are short enough to stand in a document.
+#: Short licences in full; the files in TEXTS hold longer ones under their SPDX identifiers.
 LICENCES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -70,9 +72,9 @@ LICENCES = {
 }
 
 TOKEN = re.compile(r"[a-z0-9]+")
-#: A unit is a line, a sentence, a paragraph (up to a blank line) or the whole text.
-UNITS = [re.compile(r"[^\n]+"), re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)"), re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|\Z))+"),
-         re.compile(r"(?s).+")]
+TEXTS = Path(__file__).parent / "licence_texts"
+LINE = re.compile(r"[^\n]+")
+SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 
 
 def word_pairs(text: str) -> frozenset[tuple[str, str]]:
@@ -82,49 +84,108 @@ def word_pairs(text: str) -> frozenset[tuple[str, str]]:
 
 def templates() -> list[tuple[str, frozenset]]:
     notices = [(name, word_pairs(text)) for name, texts in NOTICES.items() for text in texts]
-    return notices + [(name, word_pairs(text)) for name, text in LICENCES.items()]
+    files = [(path.stem, word_pairs(path.read_text("utf-8"))) for path in sorted(TEXTS.glob("*.txt"))]
+    return notices + [(name, word_pairs(text)) for name, text in LICENCES.items()] + files
 
 
-def find_licences(text: str | None, known: list[tuple[str, frozenset]], dice: float) -> list[tuple[str, float, int, int]]:
-    """(licence, Dice coefficient, start, end) of the best matches that do not overlap, in text order."""
-    every = frozenset().union(*(pairs for _, pairs in known))
-    # The coefficient of sets of a and b pairs is at most 2 * min(a, b) / (a + b).
-    span = dice / (2 - dice)
-    least, most = min(len(p) for _, p in known) * span, max(len(p) for _, p in known) / span
-    found = []
-    for unit in UNITS:
-        for match in unit.finditer(text or ""):
-            part = match[0]
-            # Each pair but the last takes two characters at least; long units have too many spaces to fit.
-            if len(part) < 2 * least or part.count(" ") > 4 * most:
+def matching_runs(text: str, templates: list[frozenset], dice: float):
+    """(template number, Dice coefficient, shared pairs, start, end) of runs of two lines or more.
+
+    For each line that shares pairs with a template, the best run that begins
+    there.  Where the line before lies in the template as a whole, a run that
+    begins with it is as good or better, and the shorter one is left out.
+    """
+    spans = [match.span() for match in LINE.finditer(text) if TOKEN.search(match[0].lower())]
+    words = lru_cache(8192)(lambda k: TOKEN.findall(text[slice(*spans[k])].lower()))
+
+    def pairs(k: int):
+        """Pairs of a line, and the one that joins it to the next."""
+        joined = words(k) + (words(k + 1)[:1] if k + 1 < len(spans) else [])
+        return zip(joined, joined[1:])
+
+    every = frozenset().union(*templates)
+    near = {k: found for k in range(len(spans)) if (found := every.intersection(pairs(k)))}
+    for number, template in enumerate(templates):
+        # The coefficient cannot be reached with more pairs than this that the template lacks.
+        most_foreign = (2 / dice - 2) * len(template)
+        for first in (k for k, found in near.items() if not template.isdisjoint(found)):
+            if first - 1 in near and template.issuperset(pairs(first - 1)):
                 continue
-            pairs = word_pairs(part)
-            if not least <= len(pairs) <= most or pairs.isdisjoint(every):
+            seen = set(zip(words(first), words(first)[1:]))
+            shared, last, best = len(seen & template), words(first)[-1], (0.0, 0, 0)
+            for k in range(first + 1, len(spans)):
+                more = words(k)
+                new = {(last, more[0]), *zip(more, more[1:])} - seen
+                last = more[-1]
+                seen |= new
+                shared += len(new & template)
+                if len(seen) - shared > most_foreign:
+                    break
+                best = max(best, (2 * shared / (len(seen) + len(template)), shared, -k))
+                if shared == len(template):
+                    break  # more lines can only add foreign pairs
+            if best[0] >= dice:
+                yield number, best[0], best[1], spans[first][0], spans[-best[2]][1]
+
+
+def apart(matches: list[tuple]) -> list[tuple]:
+    """The first matches that do not overlap an earlier one of the list; they end with start and end."""
+    kept: list[tuple] = []
+    for match in matches:
+        if all(match[-1] <= other[-2] or match[-2] >= other[-1] for other in kept):
+            kept.append(match)
+    return kept
+
+
+def find_licences(text: str | None, known: list[tuple[str, frozenset]], dice: float,
+                  every: frozenset | None = None) -> list[tuple[str, float, int, int]]:
+    """(licence, Dice coefficient, start, end) of the best matches that do not overlap, in text order.
+
+    Lines, sentences and runs of lines are compared.  A match of a whole licence
+    goes before the notices inside it.  `every` holds the pairs of all templates;
+    give it where many texts are compared.
+    """
+    every = every or frozenset().union(*(pairs for _, pairs in known))
+    text = text or ""
+    # The coefficient of sets of a and b pairs is at most 2 * min(a, b) / (a + b), so a match holds this part of its template.
+    span = dice / (2 - dice)
+    words = TOKEN.findall(text.lower())
+    present = every.intersection(zip(words, words[1:]))
+    known = [(name, pairs) for name, pairs in known if len(pairs & present) >= len(pairs) * span]
+    if not known:
+        return []
+    found = [[] for _ in known]
+    for unit in (LINE, SENTENCE):
+        for match in unit.finditer(text):
+            pairs = word_pairs(match[0])
+            if pairs.isdisjoint(present):
                 continue
-            for name, template in known:
+            for number, (_, template) in enumerate(known):
                 if len(template) * span <= len(pairs) <= len(template) / span:
-                    score = 2 * len(pairs & template) / (len(pairs) + len(template))
+                    shared = len(pairs & template)
+                    score = 2 * shared / (len(pairs) + len(template))
                     if score >= dice:
-                        found.append((-score, match.start(), match.end(), name))
-    best: list[tuple[str, float, int, int]] = []
-    for score, start, end, name in sorted(found):
-        if all(end <= b or start >= e for _, _, b, e in best):
-            best.append((name, -score, start, end))
-    return sorted(best, key=lambda x: x[2])
+                        found[number].append((-score, shared, *match.span()))
+    for number, score, shared, start, end in matching_runs(text, [pairs for _, pairs in known], dice):
+        found[number].append((-score, shared, start, end))
+    best = [(score * shared, name, -score, start, end) for (name, _), matches in zip(known, found)
+            for score, shared, start, end in apart(sorted(matches, key=lambda x: (x[0], x[2], x[3])))]
+    return sorted((match[1:] for match in apart(sorted(best))), key=lambda x: x[2])
 
 
 def scan_licences(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", dice: float = 0.8) -> DataFrame:
     """Licences in each document: one row per input row with an array of licence, dice, start and end.
 
-    Texts are compared by the word pairs of lines, sentences, paragraphs and the
-    whole text, without case and punctuation.  Null and empty texts get an empty
+    Texts are compared by the word pairs of lines, sentences and runs of lines,
+    without case and punctuation.  Null and empty texts get an empty
     array.  start and end count characters; end is excluded.
     """
     known = templates()
+    every = frozenset().union(*(pairs for _, pairs in known))
 
     def scan(ids, texts):
         for i, text in zip(ids, texts):
-            yield i, [{"licence": n, "dice": s, "start": a, "end": b} for n, s, a, b in find_licences(text, known, dice)]
+            yield i, [{"licence": n, "dice": s, "start": a, "end": b} for n, s, a, b in find_licences(text, known, dice, every)]
 
     return map_rows(documents.select(F.col(id_column).cast("long"), F.col(text_column)),
                     f"{id_column} long, licences array<struct<licence:string,dice:double,start:int,end:int>>", scan)

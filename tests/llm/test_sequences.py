@@ -2,13 +2,14 @@
 
 import os
 import random
+import textwrap
 import zlib
 from fractions import Fraction
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from crawlframes.llm.licences import LICENCES, find_licences, scan_licences, templates
+from crawlframes.llm.licences import LICENCES, TEXTS, find_licences, scan_licences, templates
 from crawlframes.llm.packing import best_fit, cut, fewest_bins, pack_pieces, read_ranks, tokenize_pieces
 from crawlframes.llm.source_mix import mix_sources, timetable, turns
 
@@ -97,3 +98,22 @@ def test_licences(spark):
         ("MIT", "Released under the MIT License."), ("All-rights-reserved", "All rights reserved.")]
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     assert {r.doc_id: len(r.licences) for r in scan_licences(rows).collect()} == {1: 2, 2: 0, 3: 0}
+
+
+def test_licences_in_their_published_layout():
+    known = templates()
+    breaks = {"MIT": ["The above copyright", "THE SOFTWARE IS"], "ISC": ["THE SOFTWARE IS"],
+              "Zlib": ["Permission is", "1. The", "2. Altered", "3. This"]}
+    texts = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
+    for name, starts in breaks.items():
+        parts = LICENCES[name]
+        for start in starts:
+            parts = parts.replace(start, "\n\n" + start)
+        texts[name] = "\n\n".join(textwrap.fill(part, 78) for part in parts.split("\n\n"))
+    assert {"BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0"} < set(texts)
+    other = "The river runs under the old bridge.\nNobody has counted the stones in it.\n\n" * 40
+    for name, text in texts.items():
+        whole = f"{other}{text}\n\n{other}"
+        (found,) = find_licences(whole, known, 0.8)
+        assert found[0] == name and found[1] > 0.97
+        assert abs(found[2] - len(other)) < 100 and abs(found[3] - len(other) - len(text)) < 100
