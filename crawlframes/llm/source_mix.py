@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframes.llm.shared import Scratch, free_name, read_table
 
-#: Sources with a lane of their own; all smaller ones share one more lane.
+#: Up to so many sources a periodic timetable is shortest; with more, every block gets its slot in a list.
 MOST_LANES = 200
 
 
@@ -55,6 +57,38 @@ def timetable(weights: list[int], blocks: list[int]) -> list[tuple]:
     return out
 
 
+def spread_blocks(weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The slot of every block, source by source, for any number of sources.
+
+    If blocks could be split, all sources would run at once, each by its weight,
+    and share the slots of those that have run out.  A block may start when this
+    ideal starts it and is due when the ideal ends it; of those that may start,
+    the one due first gets the slot.  So no source is ever a whole block ahead
+    of or behind the ideal.
+    """
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    done = np.concatenate([[0], np.cumsum(blocks[order])])
+    left = np.append(np.cumsum(weights[order][::-1])[::-1], 0)
+
+    def slots_until(time: np.ndarray) -> np.ndarray:
+        out = np.searchsorted(ends[order], time)
+        return done[out] + time * left[out]
+
+    number = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    weight = np.repeat(weights, blocks)
+    opens = np.floor(slots_until(number / weight) + 1e-6)
+    due = slots_until((number + 1) / weight)
+    coming, at, ready = np.argsort(opens, kind="stable"), 0, []
+    found = np.zeros(len(number), np.int64)
+    for slot in range(len(number)):
+        while at < len(coming) and (opens[coming[at]] <= slot or not ready):
+            heapq.heappush(ready, (due[coming[at]], int(coming[at])))
+            at += 1
+        found[heapq.heappop(ready)[1]] = slot
+    return found
+
+
 def mix_sources(documents: DataFrame, weights: dict[str, int] | None = None, source_column: str = "source",
                 text_column: str = "text", block_chars: int = 65536) -> tuple[DataFrame, str]:
     """The documents with a struct column that says where each belongs in the mix, and its name.
@@ -62,7 +96,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, int] | None = None, sou
     The struct holds phase, slot (order by it, then by place), block (of the
     source) and place (characters of the source before the document).  Each slot
     takes one block of one source.  In every phase each source stays within one
-    block of its share; phase 0 lasts until the first source runs out.
+    block of its share; phase 0 lasts until the first source runs out.  With more than
+    MOST_LANES sources all phases are numbered 0, and the bound holds across them.
 
     weights: whole numbers by source.  Without them a source weighs as the root
     of its characters, so that small sources come more often than their size
@@ -78,19 +113,24 @@ def mix_sources(documents: DataFrame, weights: dict[str, int] | None = None, sou
     known = totals.where(F.col("source").isNotNull())
     if weights is not None:
         known = known.where(F.col("source").isin([s for s, w in weights.items() if w > 0]))
-    lanes = known.orderBy(F.desc("chars"), "source").limit(MOST_LANES).collect()
+    lanes = known.orderBy(F.desc("chars"), "source").select("source", "chars").toArrow()
+    names, sizes = lanes["source"].to_pylist(), lanes["chars"].to_pylist()
     rows, chars = totals.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("chars"), F.lit(0))).first()
-    sizes = [lane["chars"] for lane in lanes]
-    if weights is None:
-        roots = [x**0.5 for x in [*sizes, chars - sum(sizes)]]
-        shares = [max(1, round(1000 * x / sum(roots))) for x in roots] if chars else [1]
-    else:
-        shares = [*(weights[lane["source"]] for lane in lanes), 1]
     sizes.append(chars - sum(sizes))
-    plan = timetable(shares, [-(-x // block_chars) for x in sizes])
+    blocks = [-(-x // block_chars) for x in sizes]
+    listed = len(names) > MOST_LANES
+    if weights is not None:
+        shares = [*(weights[source] for source in names), 1]
+    elif listed:
+        shares = [max(1, x) ** 0.5 for x in sizes]
+    else:
+        roots = [x**0.5 for x in sizes]
+        shares = [max(1, round(1000 * x / sum(roots))) for x in roots] if chars else [1]
+    plan = timetable([1], [sum(blocks)]) if listed else timetable(shares, blocks)
 
-    # Both tables are small whatever the corpus: their rows follow MOST_LANES.
-    numbers = spark.createDataFrame([(lane["source"], i) for i, lane in enumerate(lanes)], "mix_source string, lane int")
+    # The tables follow the number of sources and, if there are many, 4 bytes for each block.
+    numbers = spark.createDataFrame(pa.table({"mix_source": pa.array(names, pa.string()),
+                                             "lane": pa.array(range(len(names)), pa.int32())}))
     slots = spark.createDataFrame(plan, "plan_lane int, phase int, first long, end long, start long, period long, slots array<int>")
 
     # Places within a source are running totals in buckets of it, plus the buckets before.
@@ -101,7 +141,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, int] | None = None, sou
     dealt = documents.withColumns({inner[0]: size.cast("long"), inner[2]: mixed}).withColumn(
         inner[1], F.pmod(inner[2], F.lit(buckets)))
     dealt = dealt.join(F.broadcast(numbers), F.col(source_column).cast("string") == F.col("mix_source"), "left").withColumn(
-        name, F.coalesce("lane", F.lit(len(lanes)))).drop("mix_source", "lane")
+        name, F.coalesce("lane", F.lit(len(names)))).drop("mix_source", "lane")
     bucket_sizes = dealt.groupBy(F.col(name).alias("of_lane"), F.col(inner[1]).alias("of_bucket")).agg(F.sum(inner[0]).alias("chars"))
     ahead = Window.partitionBy("of_lane").orderBy("of_bucket").rowsBetween(Window.unboundedPreceding, 0)
     offsets = scratch.save(bucket_sizes.select("of_lane", "of_bucket", (F.sum("chars").over(ahead) - F.col("chars")).alias("offset")),
@@ -111,10 +151,19 @@ def mix_sources(documents: DataFrame, weights: dict[str, int] | None = None, sou
         offsets, (F.col(name) == F.col("of_lane")) & (F.col(inner[1]) == F.col("of_bucket")))
     place = F.col(inner[2]) + F.col("offset")
     placed = placed.withColumn(inner[2], place).withColumn(inner[1], F.floor(F.col(inner[2]) / block_chars))
-    block, count = F.col(inner[1]), F.size("slots")
-    turn = block - F.col("first")
+    block, lane, count = F.col(inner[1]), F.col(name), F.size("slots")
+    turn = block
+    if listed:
+        found = spread_blocks(np.array(shares, float), np.array(blocks))
+        edges = np.concatenate([[0], np.cumsum(blocks)]).astype(np.int32)
+        lists = spark.createDataFrame(pa.table({"list_lane": pa.array(range(len(blocks)), pa.int32()),
+                                                "turns": pa.ListArray.from_arrays(edges, found.astype(np.int32))}))
+        placed = placed.join(F.broadcast(lists), lane == F.col("list_lane"))
+        lane, turn = F.lit(0), F.element_at("turns", (block + 1).cast("int")).cast("long")
+    held = (turn >= F.col("first")) & (turn < F.col("end"))
+    turn = turn - F.col("first")
     slot = F.col("start") + F.floor(turn / count) * F.col("period") + F.element_at("slots", (turn % count + 1).cast("int"))
-    found = placed.join(F.broadcast(slots), (F.col(name) == F.col("plan_lane")) & (block >= F.col("first")) & (block < F.col("end")))
+    found = placed.join(F.broadcast(slots), (lane == F.col("plan_lane")) & held)
     struct = F.struct("phase", slot.alias("slot"), block.alias("block"), F.col(inner[2]).alias("place"))
     return found.select(*(F.col(f"`{c}`") for c in documents.columns), struct.alias(name)), name
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from crawlframes.llm.licences import LICENCES, TEXTS, find_licences, scan_licences, templates
 from crawlframes.llm.packing import best_fit, cut, fewest_bins, pack_pieces, read_ranks, tokenize_pieces
-from crawlframes.llm.source_mix import mix_sources, timetable, turns
+from crawlframes.llm.source_mix import mix_sources, spread_blocks, timetable, turns
 
 
 def test_cut():
@@ -117,3 +117,27 @@ def test_licences_in_their_published_layout():
         (found,) = find_licences(whole, known, 0.8)
         assert found[0] == name and found[1] > 0.97
         assert abs(found[2] - len(other)) < 100 and abs(found[3] - len(other) - len(text)) < 100
+
+
+def test_every_source_follows_its_weight(spark):
+    make = np.random.default_rng(5)
+    weights, blocks = make.integers(1, 40, 500).astype(float), make.integers(0, 60, 500)
+    slots = spread_blocks(weights, blocks)
+    assert sorted(slots) == list(range(blocks.sum()))
+    owner = np.repeat(np.arange(500), blocks)[np.argsort(slots)]
+    for count in (100, 900, 4000, 9000):
+        low, high = 0.0, 1e3
+        for _ in range(60):  # when the ideal has filled so many slots
+            time = (low + high) / 2
+            low, high = (time, high) if np.minimum(weights * time, blocks).sum() < count else (low, time)
+        assert np.abs(np.bincount(owner[:count], minlength=500) - np.minimum(weights * low, blocks)).max() < 1.001
+
+    # The smallest of 260 sources has the largest weight.
+    rows = [(i, f"s{i % 260}", "x" * (99 if i % 260 else 49)) for i in range(260 * 40)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed, name = mix_sources(documents, {f"s{i}": 1 if i else 65 for i in range(260)}, block_chars=100)
+    found = mixed.collect()
+    assert len(found) == len(rows)
+    first = {r[name].slot for r in found if r.source == "s0"}
+    assert len(first) == 20 and max(first) < 20 * (259 + 65) / 65 + 5
+    assert mix_sources(documents, block_chars=1000)[0].count() == len(rows)
