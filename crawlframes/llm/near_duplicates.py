@@ -60,7 +60,7 @@ def _linked_sets(table: pa.Table, percent: int) -> pa.Table:
     place = np.cumsum(times > 1) - 1
     row, common = np.repeat(np.arange(len(sets)), sizes), times[item] > 1
     row, column = row[common], place[item[common]]
-    shared = np.zeros((len(sets), len(sets)))
+    shared = np.zeros((len(sets), len(sets)), np.float32)  # exact for whole numbers below 2**24
     step = max(256, 2**23 // len(sets))
     for start in range(0, column.max(initial=-1) + 1, step):
         part = (column >= start) & (column < start + step)
@@ -110,7 +110,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     banded = sets.select("digest", F.explode("bands").alias("band"))
     roots = scratch.save(banded.groupBy("band").agg(F.min("digest").alias("root"), F.count("*").alias("n"))
                          .where("n > 1").drop("n"), "roots")
-    proposed = banded.join(roots, "band").select(F.col("digest").alias("a"), F.col("root").alias("b"))
+    # A set links with the smallest of its roots, and so do its other roots; most sets of a group say the same of them.
+    rooted = scratch.save(banded.join(roots, "band").groupBy("digest").agg(
+        F.min("root").alias("b"), F.collect_set("root").alias("others")), "rooted")
+    proposed = rooted.select(F.col("digest").alias("a"), "b").union(
+        rooted.select(F.explode("others").alias("a"), "b").distinct())
     groups = connected_components(proposed, scratch, "proposed")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("n"))
@@ -136,7 +140,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     of_set = name_components(sets.select("digest", "first_id", "copies"), linked, scratch)
     result = sketched.drop("bands").join(of_set, "digest", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    for table in ("roots", "members", "links", "sets"):
+    for table in ("roots", "rooted", "members", "links", "sets"):
         scratch.drop(table)
     return result.withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
 

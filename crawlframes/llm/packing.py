@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -17,6 +18,9 @@ from crawlframes.llm.shared import Scratch, map_rows, read_table
 
 #: How the byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the pattern's backtracking could not get through; only texts that long are searched.
+LONG_SPACE = 1 << 16
+SPACES = re.compile("[\\t-\\r \\x85\\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE)
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -29,6 +33,19 @@ def encoder(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """Ids of a text.  All but the last character of a long run of white space are one piece to merge,
+    as the pattern has it, and are handed over as such."""
+    if len(text) < LONG_SPACE:
+        return encoding.encode_ordinary(text)
+    ids, at = [], 0
+    for run in SPACES.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def cut(count: int, length: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of `count` tokens: all full but the first."""
     first = count % length or min(count, length)
@@ -48,9 +65,9 @@ def tokenize_pieces(documents: DataFrame, ranks: bytes, length: int = 2048, end_
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(docs, texts, *positions):
-        encode = encoder(shared.value).encode_ordinary
+        encoding = encoder(shared.value)
         for doc, text, *where in zip(docs, texts, *positions):
-            ids = np.array([*encode(text or ""), end_id], "<u4")
+            ids = np.array([*encode_text(encoding, text or ""), end_id], "<u4")
             for number, (start, size) in enumerate(cut(len(ids), length)):
                 part = ids[start : start + size]
                 yield (doc, number, start, size, zlib.crc32(part.tobytes()), *([part.tolist()] if keep_ids else []), *where)
@@ -121,8 +138,9 @@ def _pack_group(table: pa.Table, capacity: int, step: int, last: bool) -> pa.Tab
 
     The bound certifies how many sequences too many there may be.  The emptiest
     sequences whose free room adds up to one more than that go back to be packed
-    with those of other partitions; all others stay.  A sequence gets its number
-    by the place of its largest piece.
+    with those of other partitions, but no more than a quarter of all (one at
+    least); the others stay.  A sequence gets its number by the place of its
+    largest piece.
     """
     sizes = table["length"].to_numpy()
     bins, offsets = best_fit(sizes, capacity)
@@ -132,14 +150,15 @@ def _pack_group(table: pa.Table, capacity: int, step: int, last: bool) -> pa.Tab
     freed = np.cumsum(room[order])
     back = np.zeros(len(room), bool)
     if not last:
-        back[order[: np.searchsorted(freed, (gap + 1) * capacity) + 1]] = True
+        most = max(1, len(room) // 4)
+        back[order[: min(most, np.searchsorted(freed, (gap + 1) * capacity) + 1)]] = True
         back &= room > 0
     largest = np.argsort(-sizes, kind="stable")
     place = table["place"].to_numpy()[largest[np.unique(bins[largest], return_index=True)[1]]]
     order = np.argsort(place, kind="stable")
     turn = np.zeros(len(place), np.int64)  # among the sequences of the same place
     turn[order] = np.arange(len(place)) - np.searchsorted(place[order], place[order])
-    number = (place << 29) + (step << 24) + turn
+    number = (place << 30) + (step << 24) + turn
     table = table.drop_columns(["part", "place"])
     return (table.append_column("sequence_id", pa.array(number[bins])).append_column("offset", pa.array(offsets))
             .append_column("final", pa.array(~back[bins])))
@@ -151,17 +170,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20000
 
     Rows are dealt evenly to partitions of about `group_rows` rows, whatever
     their document or source.  Partitions that may hold sequences too many pass
-    their emptiest ones on; these are mixed and packed again until they fit one
-    partition.  Other columns are kept.
+    their emptiest ones on; these are mixed and packed again in at most half as
+    many partitions, until one is left.  Other columns are kept.
 
     With a `position_column` (whole numbers from 0 on) partitions are consecutive
     stretches of it instead, and the sequences in the order of their ids follow it.
     """
     scratch = Scratch(pieces.sparkSession, "packing")
     left, done, step = scratch.save(pieces, "pieces"), None, 0
-    names = left.columns
+    names, parts = left.columns, None
     while True:
-        parts = max(1, -(-left.count() // group_rows))
+        rows = -(-left.count() // max(group_rows, capacity))
+        parts = max(1, rows if parts is None else min(rows, parts // 2))
         if position_column:
             place = F.col(position_column)
             end = (left.agg(F.max(place)).first()[0] or 0) + 1

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,16 +15,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_capitals", "n_digits", "n_marks")
 WINDOW = 8
 
-#: What rules may test; each is a ratio, so that rules hold for texts of any length.
-FEATURES: dict[str, Callable[[Callable], object]] = {
-    "mean_word_chars": lambda c: c("word_chars") / c("n_words"),
-    "symbol_share": lambda c: c("n_symbols") / c("word_chars"),
-    "repeated_line_share": lambda c: c("n_dup_lines") / c("n_lines"),
-    "repeated_word_share": lambda c: c("n_repeat_words") / c("n_words"),
-    "distinct_word_share": lambda c: c("n_distinct_words") / c("n_words"),
-    "capital_share": lambda c: c("n_capitals") / c("word_chars"),
-    "digit_share": lambda c: c("n_digits") / c("word_chars"),
-    "mark_share": lambda c: c("n_marks") / c("word_chars"),
+#: What rules may test: one count divided by another, so that rules hold for texts of any length.
+FEATURES = {
+    "mean_word_chars": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
+    "repeated_word_share": ("n_repeat_words", "n_words"),
+    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "mark_share": ("n_marks", "word_chars"),
 }
 
 
@@ -143,8 +142,9 @@ def learn_rules(values: dict[str, np.ndarray], bad: np.ndarray, precision: float
 
 
 def rule_expression(rules: list[Rule], counts: str) -> Column:
-    """The first rule that a document meets, as text; null if it meets none."""
-    feature = {k: make(lambda c: F.col(f"{counts}.{c}").cast("double")) for k, make in FEATURES.items()}
+    """The first rule that a document meets, as text; null if it meets none, as texts without words do."""
+    feature = {k: F.try_divide(F.col(f"{counts}.{a}").cast("double"), F.col(f"{counts}.{b}").cast("double"))
+               for k, (a, b) in FEATURES.items()}
     out = F.lit(None).cast("string")
     for rule in reversed(rules):
         test = F.col(f"{counts}.n_words") > 0
@@ -173,7 +173,7 @@ def fit_rules(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         return []
     counts = dict(zip(COUNTS, np.array(found["counts"].to_pylist(), float).T))
     with np.errstate(all="ignore"):
-        values = {k: make(counts.__getitem__) for k, make in FEATURES.items()}
+        values = {k: counts[a] / counts[b] for k, (a, b) in FEATURES.items()}
     return learn_rules(values, found["bad"].to_numpy())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crawlframes.session import require_checkpoint_dir
 
 #: Rows of one block when a large group is compared block by block: at least, at most.
-BLOCK_ROWS = (128, 4096)
+BLOCK_ROWS = (128, 2048)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crawlframes.llm import language_model
 from crawlframes.llm.language_model import is_held_out, new_weights, score_documents, slopes, class_scores
 from crawlframes.llm.packing import read_ranks
-from crawlframes.llm.quality import FEATURES, judge_quality, learn_rules, text_counts
+from crawlframes.llm.quality import FEATURES, Condition, judge_quality, learn_rules, text_counts
 from crawlframes.llm.shared import split_words
 from crawlframes.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -54,6 +54,14 @@ def test_quality_keeps_all_columns(spark):
         1: (7, True), 2: (7, False), 3: (7, False), 4: (7, False)}
 
 
+def test_rules_pass_over_texts_without_words(spark):
+    rule = (Condition("symbol_share", True, 0.1), Condition("symbol_share", False, 0.9), Condition("mark_share", False, 0.5))
+    rows = [(1, None), (2, ""), (3, " \n\t "), (4, sentence(4)), (5, "#### $$ %% " * 9 + sentence(5)), (5, "#### $$ %% " * 9 + sentence(5))]
+    judged, name = judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), [rule])
+    found = sorted((r.doc_id, r[name].kept, r[name].rule is None) for r in judged.collect())
+    assert found == [(1, False, True), (2, False, True), (3, False, True), (4, True, True), (5, False, False), (5, False, False)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, sentence(i, extra=["zugrak"] if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(400)]
     documents = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, ""), (902, "x")], "doc_id long, text string")

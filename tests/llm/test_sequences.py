@@ -7,10 +7,12 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crawlframes.llm.licences import LICENCES, TEXTS, find_licences, scan_licences, templates
-from crawlframes.llm.packing import best_fit, cut, fewest_bins, pack_pieces, read_ranks, tokenize_pieces
+from crawlframes.llm.packing import best_fit, cut, encode_text, encoder, fewest_bins, pack_pieces, read_ranks, tokenize_pieces
 from crawlframes.llm.source_mix import mix_sources, spread_blocks, timetable, turns
 
 
@@ -43,6 +45,26 @@ def test_packing_is_a_round_trip(spark):
     assert pack_pieces(pieces.limit(0), 256).count() == 0
 
 
+def test_long_white_space_is_encoded(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    many = 700_000
+    texts = [" " * many, "a" + " " * many + "b", "a b\n" + "\n \t" * many + "é  c" + "\u3000" * many + ".", "x" + " " * many]
+    found = [encode_text(encoder(read_ranks()), text) for text in texts]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("low, high, rows, placed", [(3, 4, 40001, False), (100, 300, 40000, True), (1, 2, 30000, True)])
+def test_packing_ends(spark, low, high, rows, placed):
+    size = F.floor(F.rand(3) * (high - low) + low).cast("long").alias("length")
+    pieces = spark.range(rows).select("id", size, F.col("id").alias("at"))
+    packed = pack_pieces(pieces, group_rows=2000, position_column="at" if placed else None)
+    found = packed.groupBy("sequence_id").agg(F.sum("length").alias("filled"), F.max(F.col("offset") + F.col("length")).alias("end"),
+                                              F.count("*").alias("n")).collect()
+    assert sum(r.n for r in found) == rows and all(r.filled == r.end <= 2048 for r in found)
+    assert len(found) <= 1.02 * sum(r.filled for r in found) / 2048 + 2
+
+
 def test_bound_never_exceeds_a_packing():
     make = np.random.default_rng(1)
     for _ in range(200):
