@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,21 @@ def map_rows(df: DataFrame, schema: str, make: Callable[..., Iterator[tuple]]) -
     return df.mapInArrow(run, schema)
 
 
+def map_stream(df: DataFrame, schema: str, make: Callable[[Iterator[tuple]], Iterator[tuple]], batch_rows: int = 10000) -> DataFrame:
+    """`make` takes all rows of a task, one after the other, and yields output rows."""
+    types = df.sparkSession.createDataFrame([], schema).schema
+
+    def run(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        fields = to_arrow_schema(types)
+        found = make(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while rows := list(islice(found, batch_rows)):
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
+
+    return df.mapInArrow(run, schema)
+
+
 class Scratch:
     """Tables written to the shared checkpoint folder, so that a lost executor repeats little work."""
 
