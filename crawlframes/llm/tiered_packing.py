@@ -6,6 +6,7 @@ import os
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from operator import attrgetter
 
 import numpy as np
@@ -20,15 +21,15 @@ from crawlframes.llm.shared import map_stream, read_table
 TIERS = (2048, 1024, 512, 256)
 PLACES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "context int, step long")
-#: Ids of so many words are remembered in a worker.
-KNOWN_WORDS = 1 << 18
+#: Ids of so many words are remembered in a worker, and of as many before them.
+KNOWN_WORDS = 1 << 19
 
 
 class WordIds(dict):
     """Ids of a word as little-endian 32-bit numbers, made by the tokenizer when first asked for.
 
-    The vocabulary drops white space and merges within words only, so the ids of
-    a text are those of its words one after the other.
+    The vocabulary ignores case, drops white space and merges within words only,
+    so the ids of a text are those of its words one after the other.
     """
 
     def __init__(self, vocabulary: str):
@@ -36,17 +37,29 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        found = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in b".,;:!?)" and word[:-1].decode("utf-8").lower()[-1:].isalpha():
+            return self[word[:-1]] + self[word[-1:]]  # marks never merge with letters
+        found = self.older.get(word)
+        if found is None:
+            found = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) < 64:
             if len(self) >= KNOWN_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").lower().split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words that this worker knows, from one task to the next."""
+    return WordIds(vocabulary)
 
 
 class Piece:
@@ -225,7 +238,7 @@ def pack_by_length(documents: DataFrame, vocabulary: str, tiers: tuple[int, ...]
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column))
 
     def pack(rows):
-        words = WordIds(shared.value)
+        words = word_ids(shared.value)
         packer = Packer(tiers, step_tokens, buffer_tokens, TaskContext.get().partitionId() << 36)
         for doc, text in rows:
             yield from packer.add(doc, words.encode(text or "") + end)

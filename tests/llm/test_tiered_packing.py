@@ -23,7 +23,7 @@ def tokenizer():
 def test_words_encode_like_the_text(tokenizer):
     words, pick = WordIds(read_vocabulary()), random.Random(8)
     # Made-up texts with marks that combine, odd white space and special tokens' strings.
-    letters = "aB é́'sS\n\t12ſΣσİ漢🙂., 　\xa0\x1c\x85<|endoftext|>ﬁK"
+    letters = "aB é́'sS\n\t12ſΣσİ漢🙂., 　\xa0\x1c\x85<|endoftext|>ﬁKI\u0307,!;)\u0338"
     texts = ["".join(pick.choice(letters) for _ in range(pick.randrange(200))) for _ in range(2000)]
     for text in [*texts, "", " " * 300_000 + "a", "it's <|endoftext|>", "a" * 5000]:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
