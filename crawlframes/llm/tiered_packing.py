@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import attrgetter
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark import TaskContext
@@ -25,8 +28,31 @@ PLACES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 KNOWN_WORDS = 1 << 19
 
 
+#: Marks that may end a word; they never merge with letters before them.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+DOT_ABOVE = "\u0307".encode()
+
+
+def word_merger(vocabulary: str):
+    """A fast encoder for words of letters, each followed by a space.
+
+    The vocabulary writes bytes as letters (printable bytes as themselves, the
+    others in order from 256 on) and marks the end of a word; here a space does.
+    """
+    import tiktoken
+
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    model = json.loads(vocabulary)["model"]
+    end = model["end_of_word_suffix"]
+    ranks = {bytes(map(letters.get, token.removesuffix(end))) + b" " * token.endswith(end): i for token, i in model["vocab"].items()}
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict):
-    """Ids of a word as little-endian 32-bit numbers, made by the tokenizer when first asked for.
+    """Ids of a word as little-endian 32-bit numbers, found when first asked for.
 
     The vocabulary ignores case, drops white space and merges within words only,
     so the ids of a text are those of its words one after the other.
@@ -37,14 +63,21 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.merger = word_merger(vocabulary)
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in b".,;:!?)" and word[:-1].decode("utf-8").lower()[-1:].isalpha():
-            return self[word[:-1]] + self[word[-1:]]  # marks never merge with letters
+        if word[-1] in MARKS and (core := word.rstrip(MARKS)) and (core[-1:].isalpha() or core.decode("utf-8").lower()[-1:].isalpha()):
+            return self[core] + self[word[len(core) :]]
         found = self.older.get(word)
         if found is None:
-            found = np.array(self.tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids, "<u4").tobytes()
+            text = word.decode("utf-8")
+            lower = text.lower()
+            if lower.isalpha() and "\u03a3" not in text and is_normalized("NFC", text):  # a last sigma has two lower cases
+                ids = self.merger.encode_ordinary(lower + " ")
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 64:
             if len(self) >= KNOWN_WORDS:
                 self.older = dict(self)
@@ -53,7 +86,10 @@ class WordIds(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").lower().split()))
+        data = text.encode("utf-8", "replace")
+        if DOT_ABOVE not in data:  # which makes another letter of I than of i
+            data = data.lower()
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 @lru_cache(maxsize=1)
