@@ -23,8 +23,12 @@ from __future__ import annotations
 
 import bz2
 import io
+import re
 import sys
 import zlib
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,6 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlframes.sources.values import Record, Test
+
 # Executors run the readers below without this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -60,9 +66,30 @@ def codec_of(path: str) -> str:
     return "none"
 
 
-def _open(path: str):
-    """A local file; Spark writes its paths without escapes."""
-    return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+#: Stores that tasks read ranges from with ``pyarrow.fs``, and its names for them.
+STORES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss", "hdfs": "hdfs"}
+#: Bytes of one request to a store.
+REQUEST_SIZE = 1 << 20
+
+
+def open_archive(path: str, openers: Mapping[str, Callable]):
+    """A seekable file: from the opener of its scheme, from the local file system, or from a store."""
+    scheme = path.partition(":")[0] if re.match("[A-Za-z][A-Za-z0-9+.-]*:", path) else "file"
+    if opener := openers.get(scheme):
+        return opener(path)
+    if scheme == "file":  # Spark writes its paths without escapes
+        return open("/" + path.removeprefix("file:").lstrip("/"), "rb")
+    from pyarrow.fs import FileSystem
+    store, inner = FileSystem.from_uri(STORES[scheme] + path[len(scheme):])
+    return io.BufferedReader(store.open_input_file(inner), REQUEST_SIZE)
+
+
+class Selection(NamedTuple):
+    """Which records are built, and how much of their blocks: "whole", the "head" of an HTTP message, or "none"."""
+
+    where: Test | None = None
+    blocks: str = "whole"
+    tolerant: bool = False
 
 
 class _Bytes:
@@ -96,6 +123,10 @@ class _Bytes:
         return out
 
     def skip(self, count: int) -> None:
+        if count <= len(self.data):
+            self.data = self.data[count:]
+            self.at += count
+            return
         if self.seek and count > len(self.data):
             self.at += count
             self.data = b""
@@ -146,8 +177,26 @@ def _head(data: bytes, lenient: bool):
     raise ArchiveError("the record has no usable Content-Length")
 
 
-def _next_record(src: _Bytes, lenient: bool, with_block: bool):
-    """(offset, version, header lines, block) of the record at hand; None at the end of the data."""
+def _read_block(src: _Bytes, length: int, whole: bool) -> bytes:
+    """The block at hand, or as much of it as holds the head of an HTTP message; it stays to be skipped."""
+    if whole:
+        if not src.fill(length):
+            raise src.error or ArchiveError("the last record is cut off")
+        return src.data[:length]
+    size = min(length, 1 << 12)
+    while True:
+        src.fill(size)
+        end = src.data.find(b"\r\n\r\n", 0, size)
+        if end >= 0 or size == length or src.ended:
+            return src.data[:end + 4 if end >= 0 else size]
+        size = min(length, 4 * size)
+
+
+def _next_record(src: _Bytes, lenient: bool, chosen: Selection | None):
+    """(offset, version, header lines, block) of the record at hand; None at the end of the data.
+
+    Without a selection blocks are passed over.  A record that is not selected gives an empty tuple.
+    """
     while (found := _head(src.data, lenient) if src.fill(1) else None) is None:
         if not src.fill(len(src.data) + SCAN_SIZE) and src.ended:
             if not src.data:
@@ -160,32 +209,34 @@ def _next_record(src: _Bytes, lenient: bool, with_block: bool):
     version, lines, length, used = found
     offset = src.at
     src.take(used)
-    if with_block:
-        if not src.fill(length):
-            raise src.error or ArchiveError("the last record is cut off")
-        block = src.take(length)
-    else:
-        block = None
-        src.skip(length)
+    out = offset, version, lines, None
+    if chosen:
+        block = partial(_read_block, src, length)
+        if chosen.where and not chosen.where.holds(Record(version, lines, block, chosen.tolerant)):
+            out = ()
+        elif chosen.blocks != "none":
+            out = offset, version, lines, block(chosen.blocks == "whole")
+    src.skip(length)
     if src.fill(4) and src.data.startswith(b"\r\n\r\n"):
         src.take(4)
     elif not lenient:
         raise src.error or ArchiveError("the block is longer or shorter than its Content-Length")
     elif not src.to_version_line():
         src.take(len(src.data))
-    return offset, version, lines, block
+    return out
 
 
-def _records(src: _Bytes, end: int | None, lenient: bool, with_block: bool):
-    """Records that start before ``end``."""
+def _records(src: _Bytes, end: int | None, lenient: bool, chosen: Selection | None):
+    """Selected records that start before ``end``."""
     while end is None or src.at < end:
         try:
-            record = _next_record(src, lenient, with_block)
+            record = _next_record(src, lenient, chosen)
         except ArchiveError as exc:
             raise ArchiveError(f"{exc}, at offset {src.at}") from exc
         if record is None:
             return
-        yield record
+        if record:
+            yield record
 
 
 def _first_record(f, start: int, end: int, lenient: bool) -> int | None:
@@ -199,7 +250,7 @@ def _first_record(f, start: int, end: int, lenient: bool) -> int | None:
         at = src.at
         trial = _plain(f, at)
         try:
-            _next_record(trial, lenient, False)
+            _next_record(trial, lenient, None)
             if not trial.fill(5) and not trial.data or trial.data.startswith(b"WARC/"):
                 return at
         except ArchiveError:
@@ -323,25 +374,25 @@ def _stream(f, codec: str) -> _Bytes:
     return _Bytes(lambda: next(pieces, b""))
 
 
-def _records_of(split: dict, lenient: bool, with_block: bool):
+def _records_of(split: dict, lenient: bool, chosen: Selection | None, openers: Mapping[str, Callable]):
     """The split's records: (offset in the uncompressed file, version, header lines, block)."""
     content = split.get("content")
-    with io.BytesIO(content) if content is not None else _open(split["path"]) as f:
+    with io.BytesIO(content) if content is not None else open_archive(split["path"], openers) as f:
         if split["mode"] == "plain":
             if split["first"] is not None:
                 src = _plain(f, split["first"])
                 if split["first"] or src.to_version_line():
-                    yield from _records(src, split["end"], lenient, with_block)
+                    yield from _records(src, split["end"], lenient, chosen)
         elif split["mode"] == "members":
             base = split["base"]
             for member in _members(f, split["first"], split["end"]) if split["first"] is not None else ():
-                for at, *record in _records(_Bytes(member.read), None, lenient, with_block):
+                for at, *record in _records(_Bytes(member.read), None, lenient, chosen):
                     yield base + at, *record
                 base += member.size
         else:
             src = _stream(f, split["mode"])
             if src.to_version_line():
-                yield from _records(src, None, lenient, with_block)
+                yield from _records(src, None, lenient, chosen)
             elif src.error:
                 raise src.error
 
@@ -353,8 +404,8 @@ def _skip(exc: Exception, ignore_corrupt: bool, ignore_missing: bool) -> bool:
     return ignore_corrupt and damaged
 
 
-def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra: list, with_blocks: bool = True,
-                batch_bytes: int = 16 << 20):
+def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra: list, chosen: Selection = Selection(),
+                openers: Mapping[str, Callable] = {}, batch_bytes: int = 16 << 20):
     """The mapInArrow function reading split rows into framed records.
 
     ``extra`` lists (name, arrow type) of split columns copied onto each record,
@@ -369,7 +420,7 @@ def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra
             for split in batch.to_pylist():
                 more = {name: split[name] for name, _ in extra}
                 try:
-                    for pos, version, lines, block in _records_of(split, lenient, with_blocks):
+                    for pos, version, lines, block in _records_of(split, lenient, chosen, openers):
                         rows.append({"file_path": split["file_path"], "record_offset": pos, "warc_version": version,
                                      "header_lines": lines, "block": block} | more)
                         size += len(block or b"") + 256
@@ -385,7 +436,7 @@ def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra
     return read
 
 
-def make_damage_report(lenient: bool):
+def make_damage_report(lenient: bool, openers: Mapping[str, Callable] = {}):
     """The mapInArrow function naming each split that cannot be read to its end, and why."""
 
     def read(batches):
@@ -393,7 +444,7 @@ def make_damage_report(lenient: bool):
             for split in batch.to_pylist():
                 count = 0
                 try:
-                    for _ in _records_of(split, lenient, False):
+                    for _ in _records_of(split, lenient, None, openers):
                         count += 1
                 except Exception as exc:
                     if not _skip(exc, True, True):
@@ -410,7 +461,7 @@ def _bounds(f, split: dict, lenient: bool, first: int | None) -> dict:
         return {"first": None, "chain_end": None, "inflated": 0}
     if split["mode"] == "plain":
         src = _plain(f, first)
-        for _ in _records(src, split["end"], lenient, False) if first or src.to_version_line() else ():
+        for _ in _records(src, split["end"], lenient, None) if first or src.to_version_line() else ():
             pass
         return {"first": first, "chain_end": src.at, "inflated": 0}
     end, size = first, 0
@@ -421,7 +472,8 @@ def _bounds(f, split: dict, lenient: bool, first: int | None) -> dict:
     return {"first": first, "chain_end": end, "inflated": size}
 
 
-def make_boundary_scan(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, in_order: bool = False):
+def make_boundary_scan(lenient: bool, ignore_corrupt: bool, ignore_missing: bool,
+                       openers: Mapping[str, Callable] = {}, in_order: bool = False):
     """The mapInArrow function finding each range's bounds.
 
     Ranges are looked at on their own; with ``in_order`` a row holds all ranges
@@ -435,7 +487,7 @@ def make_boundary_scan(lenient: bool, ignore_corrupt: bool, ignore_missing: bool
             end = 0
             for split in row["splits"] if in_order else [row]:
                 try:
-                    with _open(split["path"]) as f:
+                    with open_archive(split["path"], openers) as f:
                         if in_order:
                             first = end if end < split["end"] else None
                         elif split["start"] == 0:
@@ -500,7 +552,10 @@ def read_archive_records(
     split_bytes: int | None = None,
     split_gzip: bool = False,
     lenient: bool = False,
-    with_blocks: bool = True,
+    where: Test | None = None,
+    blocks: str = "whole",
+    tolerant: bool = False,
+    openers: Mapping[str, Callable] | None = None,
     ignore_corrupt_files: bool = False,
     ignore_missing_files: bool = False,
     partition_where: Column | None = None,
@@ -517,14 +572,20 @@ def read_archive_records(
     ``split_bytes`` cuts uncompressed files (and, with ``split_gzip``, files of
     concatenated gzip members) into ranges; it defaults to
     ``spark.sql.files.maxPartitionBytes`` and 0 reads every file whole.
-    ``with_blocks=False`` leaves blocks null and seeks past them.
+    ``where`` (see ``crawlframes.sources.values``) is tested on each record's head
+    before its block is read; ``tolerant`` says which records have HTTP columns
+    in it.  ``blocks`` may be "head", to read only as far as the head of an HTTP
+    message goes, or "none", which leaves blocks null; what is not needed is skipped.
     ``relative_to`` turns ``file_path`` into a path relative to that root.
     ``listing`` may supply a file listing made earlier by ``list_archives``.
     ``report_damage`` returns, instead of records, a row for each file that is
     missing or damaged: file_path, the records before the damage, and the reason.
 
-    Local files are opened by the tasks.  Files in any other store are read
-    whole by Spark itself, so every filesystem that Spark is set up for works.
+    Tasks open the files and read only their ranges: local ones, those in the
+    stores of ``STORES``, and those of a scheme for which ``openers`` has a
+    function from a path to a seekable binary file.  Stores take their access
+    keys from the environment of the executors.  Files of other schemes, and of
+    those whose opener is None, are read whole by Spark itself.
     """
     if split_bytes is None:
         size = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -533,7 +594,8 @@ def read_archive_records(
                   modified_after=modified_after, ignore_missing=ignore_missing_files)
     if listing is None:
         listing = list_archives(spark, paths, **select)
-        if not listing.where(~F.col("path").startswith("file:")).isEmpty():
+        opened = {"file", *STORES, *(openers or {})} - {scheme for scheme, opener in (openers or {}).items() if opener is None}
+        if not listing.where(~F.substring_index("path", ":", 1).isin(*opened)).isEmpty():
             listing, split_bytes = list_archives(spark, paths, content=True, **select), 0
     if partition_where is not None:
         listing = listing.where(partition_where)
@@ -559,13 +621,14 @@ def read_archive_records(
                             F.explode(starts).alias("start"))
     splits = splits.withColumns({"end": F.when(F.col("cut"), F.least(F.col("start") + step, F.col("length")))
                                 .otherwise(F.col("length")), "split_id": F.xxhash64("path", "start")})
+    openers = openers or {}
     if stored:
         splits = splits.withColumns({"first": zero, "base": zero})
     else:
         # A number of partitions that is asked for stays: the byte ranges are few rows but much work.
         ranges, data = splits.agg(F.count("*"), F.coalesce(F.sum(F.col("end") - F.col("start")), zero)).first()
         tasks = max(1, min(ranges, max(data // (128 << 20) + 1, 4 * spark.sparkContext.defaultParallelism)))
-        options = lenient, ignore_corrupt_files or report_damage, ignore_missing_files or report_damage
+        options = lenient, ignore_corrupt_files or report_damage, ignore_missing_files or report_damage, openers
         bounds = _confirmed_bounds(splits.where("cut"), tasks, *options) if split_bytes else None
         if bounds is None:
             splits = splits.withColumns({"first": zero, "base": zero})
@@ -574,14 +637,15 @@ def read_archive_records(
                 {"first": F.when(F.col("cut"), F.col("first")).otherwise(zero), "base": F.coalesce("base", zero)})
         splits = splits.repartition(tasks, "split_id")
     if report_damage:
-        return splits.mapInArrow(make_damage_report(lenient), SKIPPED_SPARK)
+        return splits.mapInArrow(make_damage_report(lenient, openers), SKIPPED_SPARK)
     extra = [(name, _arrow_type(listing.schema[name].dataType)) for name in part_cols]
     ddl = [f"`{name}` {listing.schema[name].dataType.simpleString()}" for name in part_cols]
-    reader = make_reader(lenient, ignore_corrupt_files, ignore_missing_files, extra, with_blocks)
+    reader = make_reader(lenient, ignore_corrupt_files, ignore_missing_files, extra, Selection(where, blocks, tolerant),
+                         openers)
     return splits.mapInArrow(reader, ", ".join([RECORD_SPARK] + ddl))
 
 
-def _confirmed_bounds(ranges: DataFrame, tasks: int, *options: bool) -> DataFrame | None:
+def _confirmed_bounds(ranges: DataFrame, tasks: int, *options) -> DataFrame | None:
     """(split_id, first, base) of the ranges of cut files; None without such files.
 
     Every range must start where the records of those before it end.  Files in
@@ -611,5 +675,4 @@ def _arrow_type(dtype: T.DataType):
 
 
 def _regex_quote(text: str) -> str:
-    import re
     return re.escape(text)
