@@ -25,7 +25,7 @@ from crawlframes.functions.dates import parse_warc_date
 from crawlframes.functions.headers import (first_value, group_fields, has_header, lower_keys,
                                            parse_lines, strip_brackets)
 from crawlframes.functions.text import utf8_text
-from crawlframes.schema import HTTP_COLUMNS, KNOWN_TYPES, RAW_COLUMNS
+from crawlframes.schema import KNOWN_TYPES, RAW_COLUMNS, check_user_schema
 
 VALID_VERSIONS = ("WARC/1.0", "WARC/1.1")
 KEY = ["file_path", "record_offset"]
@@ -121,15 +121,6 @@ def _needs_http(columns: Iterable[str]) -> bool:
     return any(c in ("httpContentType", "httpHeaders", "httpBody") for c in columns)
 
 
-def check_user_schema(schema: T.StructType) -> None:
-    """Reject a user schema that names a known column with another type."""
-    for f in schema.fields:
-        known = KNOWN_TYPES.get(f.name)
-        if known is not None and f.dataType != known:
-            raise ValueError(
-                f"column {f.name!r} must have type {known.simpleString()}, not {f.dataType.simpleString()}")
-
-
 def scan(
     records: DataFrame,
     columns: Sequence[str] | T.StructType = RAW_COLUMNS,

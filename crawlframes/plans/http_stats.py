@@ -3,13 +3,14 @@ payload sizes, duplicate payloads, redirects and title changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions import urls
 from crawlframes.functions.headers import map_first_ci
 from crawlframes.functions.http import status_code
 from crawlframes.operators.records import KEY, scan
+from crawlframes.operators.timeline import with_previous
 from crawlframes.plans.pipelines import extract_titles
 from crawlframes.sources.tables import crawl_of, read_records
 
@@ -131,11 +132,10 @@ def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
 def title_changes(records: DataFrame) -> DataFrame:
     """Captures whose HTML title differs from the previous capture's title of the same URL."""
     df = extract_titles(records, keep=KEY).where(F.col("title").isNotNull()).dropDuplicates(KEY)
-    w = Window.partitionBy("warcTargetUri").orderBy("warcDate", "file_path", "record_offset")
-    df = df.select(*KEY, "warcTargetUri", "warcDate", "title",
-                   F.lag("warcDate").over(w).alias("prev_date"), F.lag("title").over(w).alias("old_title"))
-    return df.where(F.col("prev_date").isNotNull() & (F.col("old_title") != F.col("title"))) \
-        .select(*KEY, "warcTargetUri", "warcDate", "prev_date", "old_title", F.col("title").alias("new_title"))
+    df = with_previous(df, ["warcTargetUri"], ["warcDate", *KEY], ["warcDate", "title"], F.to_date("warcDate"))
+    return df.where(F.col("before.title") != F.col("title")).select(
+        *KEY, "warcTargetUri", "warcDate", F.col("before.warcDate").alias("prev_date"), F.col("before.title").alias("old_title"),
+        F.col("title").alias("new_title"))
 
 
 def title_changes_per_url(spark: SparkSession, root: str) -> DataFrame:

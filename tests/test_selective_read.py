@@ -1,7 +1,5 @@
 """Filters and columns applied while archive files are read, and ranged reads from other stores."""
 
-import gzip
-import itertools
 import os
 import random
 from datetime import datetime, timezone
@@ -18,27 +16,6 @@ from crawlframes.sources.tables import read_records
 from crawlframes.sources.values import Record, field
 
 
-def framed(row) -> bytes:
-    head = "".join(f"{line}\r\n" for line in [row.warc_version, *row.header_lines])
-    return f"{head}\r\n".encode() + bytes(row.block) + b"\r\n\r\n"
-
-
-@pytest.fixture(scope="module")
-def records(spark, odd):
-    return read_records(spark, odd, "warc").dropDuplicates(KEY).cache()
-
-
-@pytest.fixture(scope="module")
-def folder(records, tmp_path_factory):
-    """The table's records in archive files, every other one compressed record by record."""
-    root = tmp_path_factory.mktemp("archives")
-    rows = sorted(records.collect(), key=lambda r: (r.file_path, r.record_offset))
-    for i, (path, own) in enumerate(itertools.groupby(rows, key=lambda r: r.file_path)):
-        name, pack = (f"{i}.warc.gz", lambda x: gzip.compress(x, mtime=0)) if i % 2 else (f"{i}.warc", bytes)
-        (root / name).write_bytes(b"".join(pack(framed(r)) for r in own))
-    return str(root)
-
-
 def test_values_equal_the_scan(records):
     """Row by row, what a reader sees is what Spark's expressions give, for valid and damaged records."""
     columns = list(dict.fromkeys([*RAW_COLUMNS, *HTTP_COLUMNS]))
@@ -82,17 +59,17 @@ def test_selected_read_equals_a_filter_afterwards(spark, folder):
     pick = random.Random(6)
     tests = [random_test(pick) for _ in range(25)]
     columns = list(dict.fromkeys([*RAW_COLUMNS, *HTTP_COLUMNS]))
-    whole = scan(read_archive_records(spark, folder), columns, keep=KEY).cache()
+    whole = scan(read_archive_records(spark, folder, recursive=True), columns, keep=KEY).cache()
     counts = set()
     for test in tests:
         kept = {tuple(r) for r in whole.where(test.column()).select(*KEY, "warcId").collect()}
-        found = read_selected(spark, folder, ["warcId"], test, keep=KEY)
+        found = read_selected(spark, folder, ["warcId"], test, keep=KEY, recursive=True)
         assert {tuple(r) for r in found.collect()} == kept
         counts.add(len(kept))
     assert len(counts) > 5
     # One path read twice with different conditions, and columns that the condition does not name.
-    a = read_selected(spark, folder, ["httpBody"], field("warcType") == "response", keep=KEY)
-    b = read_selected(spark, folder, ["httpBody"], field("warcType") == "request", keep=KEY)
+    a = read_selected(spark, folder, ["httpBody"], field("warcType") == "response", keep=KEY, recursive=True)
+    b = read_selected(spark, folder, ["httpBody"], field("warcType") == "request", keep=KEY, recursive=True)
     expected = whole.where("warcType in ('response', 'request')").select(*KEY, "httpBody")
     assert a.union(b).exceptAll(expected).isEmpty() and expected.exceptAll(a.union(b)).isEmpty()
 
@@ -168,14 +145,14 @@ def test_ranges_are_read_through_an_opener(spark, folder, tmp_path):
         return Logged()
 
     step = 1 << 16
-    by_range = read_archive_records(spark, "viewfs://store/files", split_bytes=step, split_gzip=True, openers={"viewfs": open_logged})
+    by_range = read_archive_records(spark, "viewfs://store/files", split_bytes=step, split_gzip=True, recursive=True, openers={"viewfs": open_logged})
     rows = lambda df: sorted((r.file_path.split("/")[-1], r.record_offset, bytes(r.block)) for r in df.collect())
-    whole = rows(read_archive_records(spark, folder))
+    whole = rows(read_archive_records(spark, folder, recursive=True))
     assert rows(by_range) == whole
     sizes = [int(open(f"{log}/{name}").read()) for name in os.listdir(log)]
-    largest = max(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder))
+    files = [os.path.join(place, name) for place, _, names in os.walk(folder) for name in names]
     most = max(len(block) for _, _, block in whole)
     # Every opened file is read within its range and the records at its edges.
-    assert len(sizes) > len(os.listdir(folder)) and max(sizes) < 3 * step + 2 * most + (1 << 17) < largest
+    assert len(sizes) > len(files) and max(sizes) < 3 * step + 2 * most + (1 << 17) < max(map(os.path.getsize, files))
     # Without an opener Spark reads the files itself.
-    assert rows(read_archive_records(spark, "viewfs://store/files")) == whole
+    assert rows(read_archive_records(spark, "viewfs://store/files", recursive=True)) == whole
