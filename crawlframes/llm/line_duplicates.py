@@ -67,9 +67,13 @@ def _near_lines(rows: DataFrame, first: DataFrame, scratch: Scratch) -> DataFram
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     close = scratch.save(halves.join(scratch.save(shared, "halves"), "half").select("digest").distinct(), "close")
     marked = KeyFilter(close)
+    # A line is read where it occurs first, so other texts are not parsed again.
+    holders = KeyFilter(first.join(close, "digest").select("row"))
 
-    def read(texts):
-        for text in texts:
+    def read(keys, texts):
+        for held, text in zip(holders.passes(np.array(keys, np.int64)).tolist(), texts):
+            if not held:
+                continue
             found = line_keys(text)
             some = marked.passes(np.array([x[2] for x in found], np.int64))
             if some.any():
@@ -77,7 +81,7 @@ def _near_lines(rows: DataFrame, first: DataFrame, scratch: Scratch) -> DataFram
                 for i in np.flatnonzero(some):
                     yield found[i][2], lines[found[i][0]]
 
-    texts = map_rows(rows.select("text"), "digest long, line string", read).dropDuplicates(["digest"])
+    texts = map_rows(rows.select("row", "text"), "digest long, line string", read).dropDuplicates(["digest"])
     # The rank follows the first occurrence.
     ranked = scratch.save(texts.join(close, "digest").join(first.select("digest", "id", "number"), "digest")
                           .orderBy("id", "number", "digest").select("digest", "line")
