@@ -25,12 +25,13 @@ REQUEST_LINE = r"^[!#$%&'*+.^_`|~0-9A-Za-z-]+ [^ ]+ HTTP/[0-9]\.[0-9]$"
 STATUS_PREFIX = r"^HTTP/[0-9]\.[0-9] ([0-9]{3})(?![0-9])"
 
 
-def split_message(block: Column) -> Column:
+def split_message(block: Column, payload: bool = True) -> Column:
     """``struct<start, fields, bad, payload>`` of an HTTP message, or null without a head end.
 
     start is the first line; fields the folded header lines after it; payload
-    the bytes after the first empty line.
+    the bytes after the first empty line, left out unless asked for.
     """
+    rest_of = lambda end: [block.substr(end + 4, F.octet_length(block)).alias("payload")] if payload else []
 
     def build(end: Column) -> Column:
         head = utf8_text(block.substr(F.lit(1), end - 1))
@@ -41,7 +42,7 @@ def split_message(block: Column) -> Column:
                 F.get(lines, 0).alias("start"),
                 parsed["fields"].alias("fields"),
                 parsed["bad"].alias("bad"),
-                block.substr(end + 4, F.octet_length(block)).alias("payload"),
+                *rest_of(end),
             ))
 
         return F.when(end > 0, let(F.split(head, "\r\n"), with_lines))

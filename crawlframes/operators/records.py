@@ -113,8 +113,8 @@ def column_exprs(profile: str = "strict", lower: bool = False) -> dict[str, Colu
     return exprs
 
 
-def _with_message(df: DataFrame, profile: str) -> DataFrame:
-    return bind(df, _M, F.when(_http_applies(profile), http.split_message(F.col("block"))))
+def _with_message(df: DataFrame, profile: str, payload: bool) -> DataFrame:
+    return bind(df, _M, F.when(_http_applies(profile), http.split_message(F.col("block"), payload)))
 
 
 def _needs_http(columns: Iterable[str]) -> bool:
@@ -154,7 +154,7 @@ def scan(
     if not lenient:
         df = df.where(validation_reason().isNull())
     if _needs_http(n for n, _ in wanted):
-        df = _with_message(df, profile)
+        df = _with_message(df, profile, payload=any(n == "httpBody" for n, _ in wanted))
     exprs = column_exprs(profile, lower=lower_header_keys)
     out = [exprs[n].alias(n) if n in exprs else F.lit(None).cast(t).alias(n) for n, t in wanted]
     return df.select(*keep, *out)

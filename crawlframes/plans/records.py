@@ -94,11 +94,14 @@ def scan_hive_partitions(spark: SparkSession, root: str) -> DataFrame:
         .select(*RAW_COLUMNS, "crawl", "segment")
 
 
-def scan_partition_pruning(spark: SparkSession, root: str, predicate: Column | None = None) -> DataFrame:
-    """Hive-partition scan restricted by a partition predicate applied before any record is parsed."""
-    if predicate is None:
-        predicate = (F.col("crawl") == "crawl-2024-38") & (F.col("segment") < 50)
-    recs = with_partition_columns(_warc(spark, root)).where(predicate)
+def scan_partition_pruning(spark: SparkSession, root: str, crawl: str = "crawl-2024-38", where: Column | None = None) -> DataFrame:
+    """Hive-partition scan of one crawl's directories, by default of its segments below 50.
+
+    The crawl is a plain prefix of ``file_path``, which the Parquet scan uses to
+    pass over row groups; the condition on both values applies before any record is parsed.
+    """
+    inside = _warc(spark, root).where(F.col("file_path").startswith(f"crawl={crawl}/"))
+    recs = with_partition_columns(inside).where(F.col("segment") < 50 if where is None else where)
     return scan(recs, RAW_COLUMNS, keep=["crawl", "segment"]).select(*RAW_COLUMNS, "crawl", "segment")
 
 

@@ -1,12 +1,15 @@
 """The record scans against the plain-Python model, on whole tables."""
 
+import operator
 from collections import Counter
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 
 import model
 from crawlframes.operators.records import KEY, quarantine, scan
+from crawlframes.plans import records
 from crawlframes.schema import HTTP_COLUMNS, RAW_COLUMNS
 from crawlframes.sources.tables import read_records
 
@@ -83,3 +86,31 @@ def test_quarantine_partitions_records(spark, sf001):
                    if model.reason(r["warc_version"], r["header_lines"]) is not None)
     assert got == want
     assert quarantine(df).count() + scan(df).count() == len(recs)
+
+
+def test_pruned_directories_reach_the_scan(spark, odd, capfd):
+    found = records.scan_partition_pruning(spark, odd)
+    whole = records.scan_hive_partitions(spark, odd).where("crawl = 'crawl-2024-38' and segment < 50")
+    rows = lambda df: sorted(str(r.asDict(recursive=True)) for r in df.collect())
+    assert rows(found) == rows(whole)
+    capfd.readouterr()
+    found.explain()
+    assert "StringStartsWith(file_path,crawl=crawl-2024-38/)" in capfd.readouterr().out
+
+
+def test_payloads_are_left_out_unless_asked_for(spark, odd, capfd):
+    table = read_records(spark, odd, "warc")
+    for column, held in (("httpHeaders", False), ("httpBody", True)):
+        scan(table, [column]).explain(True)
+        assert ("payload" in capfd.readouterr().out) == held
+
+
+@pytest.mark.parametrize("when", ["2024-08-19T00:00:00Z", None])
+def test_date_filters(spark, odd, when):
+    """The date filters against the same comparisons in Python; the second time is that of a record."""
+    dates = sorted(r.warcDate.timestamp() for r in scan(read_records(spark, odd, "warc"), ["warcDate"]).collect())
+    when = when or datetime.fromtimestamp(dates[len(dates) // 2], timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    limit = records.utc(when).timestamp()
+    for name in ("lt", "le", "gt", "ge", "eq"):
+        found = getattr(records, f"filter_date_{name}")(spark, odd, when).select("warcDate").collect()
+        assert sorted(r.warcDate.timestamp() for r in found) == [d for d in dates if getattr(operator, name)(d, limit)], name
