@@ -14,14 +14,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframes.operators.records import KEY, quarantine, scan
-from crawlframes.schema import RAW_COLUMNS
+from crawlframes.schema import RAW_COLUMNS, RAW_FIELDS
 from crawlframes.session import require_checkpoint_dir
 from crawlframes.sources.tables import read_listing, read_records
 
 KINDS = ("warc", "wet", "wat")
-TABLE_COLUMNS = ["kind", "crawl", "segment", "file_path", "record_offset"] + RAW_COLUMNS
+TABLE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("crawl", T.StringType()), T.StructField("segment", T.IntegerType()),
+    T.StructField("file_path", T.StringType()), T.StructField("record_offset", T.LongType()), *RAW_FIELDS])
+TABLE_COLUMNS = TABLE_SCHEMA.names
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -85,7 +89,10 @@ def load_archives(spark: SparkSession, listing: DataFrame, records_by_kind: dict
 
 
 def read_loaded(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*TABLE_COLUMNS)
+    """The loaded table; it has its columns even while it has no rows or folder."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
 
 
 def archive_to_table(spark: SparkSession, root: str, table_path: str | None = None,
