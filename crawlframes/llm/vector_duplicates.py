@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,6 +93,38 @@ def _links_in_cell(cell: int, apart: bool, table: pa.Table, quantiser: Quantiser
         "links": pa.array([*links[some].astype(int).tolist(), *[0] * len(forest)], pa.int64())})
 
 
+def _find_links(classes: DataFrame, width: int, scratch: Scratch, cosine: float, probes: int, sample_rows: int) -> DataFrame:
+    """Links between different vectors that all have `width` bytes."""
+    count = classes.count()
+    sample = classes.orderBy(F.xxhash64("digest"), "digest").limit(sample_rows).select("vector").toArrow()
+    quantiser = Quantiser.fit(np.frombuffer(b"".join(sample["vector"].to_pylist())).reshape(sample.num_rows, -1),
+                              cells=min(int(count**0.5) + 1, sample_rows // 16))
+
+    def place(digests, copies, data):
+        found = np.frombuffer(b"".join(data)).reshape(len(data), -1)
+        away = square_distances(found, quantiser.cells)
+        cells = np.argsort(away, 1, kind="stable")[:, :probes]
+        codes, errors = quantiser.encode(found, cells[:, 0])
+        for row in zip(digests, copies, data, cells.tolist(), (x.tobytes() for x in codes), errors.tolist()):
+            yield row
+
+    placed = scratch.save(map_rows(classes.select("digest", "copies", "vector"), "digest long, copies long, "
+                                   "vector binary, cells array<int>, codes binary, error double", place), f"placed-{width}")
+    looks = placed.select("*", F.posexplode("cells").alias("place", "cell"))
+    sizes = scratch.save(placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(
+        blocks_of(F.count("*"), least=2048).alias("blocks")), f"sizes-{width}")
+    pairs = to_block_pairs(looks.join(sizes, "cell"), F.col("digest"), F.col("blocks"))
+
+    def search(key, table):
+        return _links_in_cell(key[0].as_py(), key[1].as_py() != key[2].as_py(), table, quantiser, cosine)
+
+    found = scratch.save(pairs.groupBy("cell", "low", "high").applyInArrow(search, "a long, b long, links long"),
+                         f"links-{width}")
+    scratch.drop(f"placed-{width}")
+    scratch.drop(f"sizes-{width}")
+    return found
+
+
 def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                       cosine: float = 0.9, probes: int = 12, sample_rows: int = 16384) -> DataFrame:
     """Link vectors whose cosine is at least `cosine`, and group them by links.
@@ -105,8 +138,8 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_colu
     Equal vectors are searched for once.  Large cells are compared block by block.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite
-    component, link with nothing; so do vectors whose length differs from the
-    commonest one.  Rows that repeat an id stay separate rows.
+    component, link with nothing.  Vectors are compared with those of their own
+    length, one length after the other.  Rows that repeat an id stay separate rows.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "vector-duplicates")
@@ -120,44 +153,21 @@ def vector_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector_colu
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     ready = scratch.save(map_rows(rows, "id long, digest long, vector binary", units), "units")
     plain = ready.select("id", "digest").withColumnRenamed("id", id_column)
-    width = ready.where("vector is not null").groupBy(F.length("vector").alias("width")).count().orderBy(
-        F.desc("count"), "width").first()
-    if width is None:
+    widths = sorted(r[0] for r in ready.where("vector is not null").select(F.length("vector")).distinct().collect())
+    if not widths:
         return plain.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"),
                             F.lit(True).alias("kept"))
-    classes = scratch.save(ready.where(F.length("vector") == width["width"]).groupBy("digest").agg(
+    classes = scratch.save(ready.where("vector is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "classes")
-    count = classes.count()
-    sample = classes.orderBy(F.xxhash64("digest"), "digest").limit(sample_rows).select("vector").toArrow()
-    quantiser = Quantiser.fit(np.frombuffer(b"".join(sample["vector"].to_pylist())).reshape(sample.num_rows, -1),
-                              cells=min(int(count**0.5) + 1, sample_rows // 16))
-
-    def place(digests, copies, data):
-        found = np.frombuffer(b"".join(data)).reshape(len(data), -1)
-        away = square_distances(found, quantiser.cells)
-        cells = np.argsort(away, 1, kind="stable")[:, :probes]
-        codes, errors = quantiser.encode(found, cells[:, 0])
-        for row in zip(digests, copies, data, cells.tolist(), (x.tobytes() for x in codes), errors.tolist()):
-            yield row
-
-    placed = scratch.save(map_rows(classes.select("digest", "copies", "vector"), "digest long, copies long, "
-                                   "vector binary, cells array<int>, codes binary, error double", place), "placed")
-    looks = placed.select("*", F.posexplode("cells").alias("place", "cell"))
-    sizes = scratch.save(placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(
-        blocks_of(F.count("*"), least=2048).alias("blocks")), "sizes")
-    pairs = to_block_pairs(looks.join(sizes, "cell"), F.col("digest"), F.col("blocks"))
-
-    def search(key, table):
-        return _links_in_cell(key[0].as_py(), key[1].as_py() != key[2].as_py(), table, quantiser, cosine)
-
-    found = scratch.save(pairs.groupBy("cell", "low", "high").applyInArrow(search, "a long, b long, links long"), "links")
+    found = reduce(DataFrame.unionByName, (
+        _find_links(classes.where(F.length("vector") == width), width, scratch, cosine, probes, sample_rows) for width in widths))
     linked = connected_components(found.where("b is not null").select("a", "b"), scratch, "linked")
     named = name_components(classes.select("digest", "first_id", "copies"), linked, scratch)
     counts = classes.select("digest", "copies").join(
         found.groupBy(F.col("a").alias("digest")).agg(F.sum("links").alias("links")), "digest", "left")
     of_class = scratch.save(counts.join(named, "digest").select(
         "digest", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "found")
-    for table in ("placed", "sizes", "links", "named"):
+    for table in (*(f"links-{width}" for width in widths), "named"):
         scratch.drop(table)
     return plain.join(of_class, "digest", "left").select(
         id_column, F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -111,6 +111,13 @@ def test_vectors_equal_brute_force(spark):
     assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(i, [1.0, i / 100, 0.0]) for i in range(4)] + [(i, [1.0, 0.0]) for i in (10, 11)] + [(12, [0.0, 1.0]), (13, [2.0, 0.1])]
+    found = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        **{i: (3, 0) for i in range(4)}, 10: (2, 10), 11: (2, 10), 12: (0, 12), 13: (2, 10)}
+
+
 def test_repeated_lines_equal_brute_force(spark):
     lines = [text(i, 4 + i % 9) for i in range(40)]
     pick = random.Random(2)
