@@ -7,6 +7,9 @@ files arrive as Parquet files; Spark's file source takes them in arrival
 micro-batch joins its files' records and writes them with dynamic partition
 overwrite under a partition named by the batch id, so a batch re-run after a
 stop replaces its own output exactly: every file is ingested once.
+
+Each batch reads the record tables and commits, whatever it holds.  To catch up
+with many landed files, let ``files_per_trigger`` grow with their number.
 """
 
 from __future__ import annotations
@@ -79,12 +82,20 @@ def start_hourly_counts(counts: DataFrame, table_path: str, checkpoint_path: str
     """Write the counts of ``hourly_host_captures`` as they change, open hours included.
 
     A batch that runs again after a stop appends the same counts again, which
-    ``read_hourly_counts`` takes once.
+    ``read_hourly_counts`` takes once.  Every partition of the state writes a
+    file per batch, so a new stream has at most two for each core; one that goes
+    on after a stop keeps those it has.
     """
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path) \
         .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    spark, name = counts.sparkSession, "spark.sql.shuffle.partitions"
+    given = spark.conf.get(name)
+    spark.conf.set(name, min(int(given), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()  # the stream copies the session's settings here
+    finally:
+        spark.conf.set(name, given)
 
 
 def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
