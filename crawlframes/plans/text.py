@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframes.functions.headers import map_first_ci
-from crawlframes.operators.records import KEY, scan
+from crawlframes.operators.records import KEY, bind, scan
 from crawlframes.sources.tables import read_records
 
 # Word characters: letters, combining marks and decimal digits.
@@ -26,17 +26,32 @@ def simple_lower(text: F.Column) -> F.Column:
     return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
 
 
+def with_words(docs: DataFrame) -> DataFrame:
+    """Add ``words``, the sorted lower-cased words of each text with repeats."""
+    return bind(docs, "words", F.sort_array(F.regexp_extract_all(simple_lower(F.col("text")), F.lit(WORD), 0)))
+
+
+def words_by_text(docs: DataFrame, *keep: str) -> DataFrame:
+    """One row per text and word, with its ``times`` in the text, from rows of ``with_words``.
+
+    Words are counted within their row, so a task holds one text's words at a time.
+    """
+    words, starts = F.col("words"), F.col("starts")
+    first = F.transform(words, lambda word, i: F.when((i == 0) | (word != F.get(words, i - 1)), i))
+    docs = bind(docs.select(*keep, "words"), "starts", F.array_compact(first))
+    counted = F.transform(starts, lambda at, i: F.struct(
+        F.get(words, at).alias("word"), (F.coalesce(F.get(starts, i + 1), F.size(words)) - at).cast("long").alias("times")))
+    return docs.select(*keep, F.inline(counted))
+
+
 def word_counts(wet_records: DataFrame) -> DataFrame:
     """Occurrences and document frequency of every lower-cased word.
 
     Words are counted per document first, so each word ships one row per
     document, then summed with map-side partial aggregation.
     """
-    docs = corpus(wet_records)
-    words = docs.select(*KEY, F.explode(F.regexp_extract_all(simple_lower(F.col("text")), F.lit(WORD), 0)).alias("word"))
-    per_doc = words.groupBy(*KEY, "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("word").agg(F.sum("n").cast("long").alias("occurrences"),
-                                       F.count(F.lit(1)).alias("documents"))
+    return words_by_text(with_words(corpus(wet_records))).groupBy("word").agg(
+        F.sum("times").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
 
 
 def wet_word_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,12 @@ def test_word_counts(spark, sf001):
     assert all(got[w] == (occ[w], docs[w]) for w in common)
 
 
+def test_word_counts_hold_no_table_of_words_by_text(spark, sf001):
+    plan = text.wet_word_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("word#" in k for k in keys) and not any("word#" in k and "record_offset#" in k for k in keys)
+
+
 def test_validation_report_partitions_records(spark, odd):
     from pyspark.sql import functions as F
     bad = integrity.record_validation_report(spark, odd)
