@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlframes.operators.records import KEY
 from crawlframes.plans.loading import work_folder
-from crawlframes.plans.text import WORD, corpus, simple_lower
+from crawlframes.plans.text import WORD, corpus, simple_lower, with_words, words_by_text
 from crawlframes.sources.tables import read_records
 
 #: Folders of words in an index, and files in each, so that a frequent word's list is written by many tasks.
@@ -32,9 +32,9 @@ def write_word_index(wet_records: DataFrame, path: str) -> None:
     for every word, the texts that hold it and how often.  It is sorted by word
     within folders of words, so a query reads little more than its own words' lists.
     """
-    docs = corpus(wet_records).withColumn("found", words_of(F.col("text"))).withColumn("length", F.size("found"))
+    docs = with_words(corpus(wet_records)).withColumn("length", F.size("words"))
     docs.select(*KEY, "warcTargetUri", "length").write.parquet(f"{path}/documents")
-    lists = docs.select(*KEY, "length", F.explode("found").alias("word")).groupBy(*KEY, "length", "word").agg(F.count("*").alias("times"))
+    lists = words_by_text(docs, *KEY, "length")
     (lists.withColumn("folder", word_folder(F.col("word")))
      .repartition(WORD_FOLDERS * FILES, "folder", F.pmod(F.xxhash64(*KEY), F.lit(FILES)))
      .sortWithinPartitions("folder", "word").write.partitionBy("folder").parquet(f"{path}/words"))

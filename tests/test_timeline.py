@@ -15,7 +15,7 @@ from crawlframes.plans.captures import capture_records
 from crawlframes.plans.link_rot import link_states
 from crawlframes.plans.links import resolved_links
 from crawlframes.plans.search import search_index, words_of, write_word_index
-from crawlframes.plans.text import corpus
+from crawlframes.plans.text import corpus, with_words, words_by_text
 from crawlframes.sources.tables import read_records
 
 START = datetime(2024, 8, 12, tzinfo=timezone.utc)
@@ -103,3 +103,10 @@ def test_search_equals_scores_of_all_texts(spark, odd, tmp_path):
             expected |= {(query, rank, path, offset, -score) for rank, (score, path, offset) in enumerate(sorted(scores)[:10], 1)}
         # The same index answers all queries.
         assert {(r.query, r.rank, r.file_path, r.record_offset, r.score) for r in search_index(spark, f"{tmp_path}/index", queries).collect()} == expected
+
+
+def test_words_are_counted_within_their_text(spark):
+    texts = spark.createDataFrame([(1, "b a B, a-b"), (2, "a"), (3, ""), (4, None), (2, "a")], "id int, text string")
+    lists = words_by_text(with_words(texts), "id")
+    assert sorted(map(tuple, lists.collect())) == [(1, "a", 2), (1, "b", 3), (2, "a", 1), (2, "a", 1)]
+    assert "Aggregate" not in lists._jdf.queryExecution().optimizedPlan().toString()
