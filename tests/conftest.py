@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from model import framed
 from crawlframes.operators.records import KEY
 from crawlframes.sources.tables import read_records
 
@@ -59,8 +60,3 @@ def folder(records, tmp_path_factory):
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(b"".join(gzip.compress(framed(r), mtime=0) if i % 2 else framed(r) for r in own))
     return str(root)
-
-
-def framed(row) -> bytes:
-    head = "".join(f"{line}\r\n" for line in [row.warc_version, *row.header_lines])
-    return f"{head}\r\n".encode() + bytes(row.block) + b"\r\n\r\n"

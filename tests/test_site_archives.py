@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import model
-from conftest import framed
+from model import framed
 from crawlframes.operators.records import KEY
 from crawlframes.plans.site_archives import regroup_by_site, site_archives
 from crawlframes.sources.archive import read_archive_records
