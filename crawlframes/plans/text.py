@@ -87,16 +87,12 @@ def wet_language_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def _char_features(text_col: str, out: str, num_features: int):
     """Pipeline stages turning text into hashed character 1-3-gram counts."""
-    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+    from pyspark.ml.feature import SQLTransformer
+
+    from crawlframes.functions.grams import GramCounts
     clean = SQLTransformer(statement=(
         f"SELECT *, lower(regexp_replace({text_col}, '[^\\\\p{{L}}]+', ' ')) AS __t FROM __THIS__"))
-    chars = RegexTokenizer(inputCol="__t", outputCol="__c", pattern="", gaps=True, toLowercase=False,
-                           minTokenLength=1)
-    bi = NGram(n=2, inputCol="__c", outputCol="__c2")
-    tri = NGram(n=3, inputCol="__c", outputCol="__c3")
-    merge = SQLTransformer(statement="SELECT *, concat(__c, __c2, __c3) AS __grams FROM __THIS__")
-    tf = HashingTF(inputCol="__grams", outputCol=out, numFeatures=num_features)
-    return [clean, chars, bi, tri, merge, tf]
+    return [clean, GramCounts(inputCol="__t", outputCol=out, numFeatures=num_features)]
 
 
 def labelled_texts(wet_records: DataFrame) -> DataFrame:

@@ -209,3 +209,14 @@ def test_language_classifier_held_out_accuracy(spark, sf001):
         [r[0] for r in train.select("language").distinct().collect()])))
     acc = scored.select(F.avg((F.col("predicted_language") == F.col("language")).cast("double"))).first()[0]
     assert acc is not None and acc >= 0.8
+
+
+def test_gram_counts_equal_hashed_terms(spark):
+    from pyspark.ml.feature import HashingTF
+    from crawlframes.functions.grams import GramCounts
+    texts = ["", "a", "ab", "the cat and the hat", "\u00e9t\u00e9 \u6f22\u5b57\u6f22\u5b57 \u0436"]
+    terms = [[" ".join(t[i:i + n]) for n in (1, 2, 3) for i in range(len(t) - n + 1)] for t in texts]
+    rows = spark.createDataFrame(list(zip(texts, terms)), "text string, terms array<string>")
+    rows = HashingTF(inputCol="terms", outputCol="want", numFeatures=1000).transform(rows)
+    found = GramCounts(inputCol="text", outputCol="got", numFeatures=1000).transform(rows).collect()
+    assert len(found) == len(texts) and all(r.got == r.want for r in found)
