@@ -47,8 +47,12 @@ def tagged_records(records_by_kind: dict[str, DataFrame]) -> DataFrame:
 
 
 def table_rows(records: DataFrame, files: DataFrame, extra=()) -> DataFrame:
-    """Valid records of the given files, one per record key, with the files' listing columns."""
-    recs = records.join(files, ["file_path", "kind"], "inner")
+    """Valid records of the given files, one per record key, with the files' listing columns.
+
+    Tasks hold neighbouring records, not some of every file, so that a table partitioned
+    by listing columns is written in few files, however many partitions it has.
+    """
+    recs = records.join(files, ["file_path", "kind"], "inner").repartitionByRange(*KEY)
     rows = scan(recs, RAW_COLUMNS, keep=["kind", "crawl", "segment", "file_path", "record_offset", *extra])
     return rows.dropDuplicates(KEY)
 

@@ -1,9 +1,9 @@
-"""The batch loader where there is little or nothing to load."""
+"""The batch loader where there is little or nothing to load, and where there are many crawls."""
 
 from pyspark.sql import functions as F
 
 from crawlframes.operators.records import KEY
-from crawlframes.plans.loading import KINDS, TABLE_COLUMNS, load_archives
+from crawlframes.plans.loading import KINDS, TABLE_COLUMNS, load_archives, table_rows
 from crawlframes.sources.tables import read_listing, read_records
 
 
@@ -19,3 +19,20 @@ def test_loads_without_rows_and_then_the_rest(spark, odd, tmp_path):
     assert bad.count() == 0 and spark.read.parquet(f"{tmp_path}/bad-quarantine").count() > 0
     loaded = load_archives(spark, listing, kinds, *paths)
     assert loaded.dtypes == empty.dtypes and loaded.count() == loaded.select(*KEY).distinct().count() > 0
+
+
+def test_many_crawls_are_written_in_few_files(spark, tmp_path):
+    # Records made up for the test: one file with 40 of them for each of 30 crawls.
+    head = F.array(*map(F.lit, ("WARC-Record-ID: <urn:made:up>", "WARC-Type: resource", "WARC-Date: 2024-08-19T00:00:00Z")))
+    path = F.format_string("crawl=%02d/part.warc", F.col("id") % 30)
+    records = spark.range(1200).select(path.alias("file_path"), F.col("id").alias("record_offset"), F.lit("WARC/1.0").alias("warc_version"),
+                                       head.alias("header_lines"), F.lit(b"made up").alias("block"), F.lit("warc").alias("kind"))
+    files = spark.range(30).select(path.alias("file_path"), F.lit("warc").alias("kind"), F.col("id").cast("string").alias("crawl"),
+                                   F.lit(0).alias("segment"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table_rows(records, files).write.partitionBy("crawl").parquet(f"{tmp_path}/table")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1200
+    assert len(list(tmp_path.glob("table/crawl=*/*.parquet"))) <= 30 + 8
