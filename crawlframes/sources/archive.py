@@ -405,7 +405,7 @@ def _skip(exc: Exception, ignore_corrupt: bool, ignore_missing: bool) -> bool:
 
 
 def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra: list, chosen: Selection = Selection(),
-                openers: Mapping[str, Callable] = {}, batch_bytes: int = 16 << 20):
+                openers: Mapping[str, Callable] = {}, batch_bytes: int = 4 << 20):
     """The mapInArrow function reading split rows into framed records.
 
     ``extra`` lists (name, arrow type) of split columns copied onto each record,
@@ -423,7 +423,7 @@ def make_reader(lenient: bool, ignore_corrupt: bool, ignore_missing: bool, extra
                     for pos, version, lines, block in _records_of(split, lenient, chosen, openers):
                         rows.append({"file_path": split["file_path"], "record_offset": pos, "warc_version": version,
                                      "header_lines": lines, "block": block} | more)
-                        size += len(block or b"") + 256
+                        size += len(block or b"") + 64 * len(lines) + sum(map(len, lines)) + 512
                         if size >= batch_bytes:
                             yield pa.RecordBatch.from_pylist(rows, schema=schema)
                             rows, size = [], 0

@@ -4,6 +4,7 @@ import operator
 from collections import Counter
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,6 +12,7 @@ import model
 from crawlframes.operators.records import KEY, quarantine, scan
 from crawlframes.plans import records
 from crawlframes.schema import HTTP_COLUMNS, RAW_COLUMNS
+from crawlframes.sources.archive import make_reader
 from crawlframes.sources.tables import read_records
 
 
@@ -114,3 +116,14 @@ def test_date_filters(spark, odd, when):
     for name in ("lt", "le", "gt", "ge", "eq"):
         found = getattr(records, f"filter_date_{name}")(spark, odd, when).select("warcDate").collect()
         assert sorted(r.warcDate.timestamp() for r in found) == [d for d in dates if getattr(operator, name)(d, limit)], name
+
+
+def test_batches_are_bounded_when_records_are_mostly_headers(tmp_path):
+    # Records made up for the test: long headers and no block.
+    record = b"WARC/1.0\r\n" + b"X-Made-Up: " + b"x" * 2000 + b"\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    path = tmp_path / "headers.warc"
+    path.write_bytes(record * 10000)
+    split = {"path": str(path), "file_path": "headers.warc", "mode": "plain", "first": 0, "end": path.stat().st_size, "base": 0}
+    batches = list(make_reader(False, False, False, [])([pa.RecordBatch.from_pylist([split])]))
+    assert sum(b.num_rows for b in batches) == 10000
+    assert max(b.nbytes for b in batches) < 8 << 20
