@@ -58,9 +58,9 @@ def table_rows(records: DataFrame, files: DataFrame, extra=()) -> DataFrame:
 
 
 def quarantined(records: DataFrame, files: DataFrame, extra=()) -> DataFrame:
-    recs = records.join(files, ["file_path", "kind"], "inner")
-    q = quarantine(recs.select("file_path", "record_offset", "warc_version", "header_lines"))
-    return q.dropDuplicates(KEY).join(recs.select(*KEY, *extra).dropDuplicates(KEY), KEY)
+    """Invalid records of the given files, one per record key, with the ``extra`` columns of their files."""
+    recs = records.join(files, ["file_path", "kind"], "inner").where(F.col("record_offset").isNotNull())
+    return quarantine(recs, keep=extra).dropDuplicates(KEY)
 
 
 def load_archives(spark: SparkSession, listing: DataFrame, records_by_kind: dict[str, DataFrame],

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from crawlframes.operators.records import KEY
-from crawlframes.plans.loading import KINDS, TABLE_COLUMNS, load_archives, table_rows
+from crawlframes.plans.loading import KINDS, TABLE_COLUMNS, load_archives, quarantined, table_rows
 from crawlframes.sources.tables import read_listing, read_records
 
 
@@ -36,3 +36,22 @@ def test_many_crawls_are_written_in_few_files(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert spark.read.parquet(f"{tmp_path}/table").count() == 1200
     assert len(list(tmp_path.glob("table/crawl=*/*.parquet"))) <= 30 + 8
+
+
+def made_up_records(spark, rows):
+    """WARC records made up for the test, from rows of file path, offset and version."""
+    head = F.array(F.lit("WARC-Record-ID: <urn:made:up>"), F.lit("WARC-Type: resource"), F.lit("WARC-Date: 2024-08-19T00:00:00Z"))
+    return spark.createDataFrame(rows, "file_path string, record_offset long, warc_version string").select(
+        "*", head.alias("header_lines"), F.lit(b"made up").alias("block"))
+
+
+def test_quarantine_is_found_in_one_pass(spark, tmp_path):
+    rows = [("a", 0, "WARC/1.0"), ("a", 7, "WARC/9"), ("a", 7, "WARC/9"), ("a", None, "WARC/9"), (None, 7, "WARC/9"), ("a", 8, None),
+            ("b", 7, "WARC/8"), ("unlisted", 7, "WARC/9")]
+    made_up_records(spark, rows).withColumn("kind", F.lit("warc")).write.parquet(f"{tmp_path}/records")
+    files = spark.createDataFrame([("a", "warc", 1), ("b", "warc", 2), ("empty", "warc", 3)], "file_path string, kind string, load_bucket int")
+    found = quarantined(spark.read.parquet(f"{tmp_path}/records"), files, extra=["load_bucket"])
+    assert found.columns == [*KEY, "reason", "warc_version", "load_bucket"]
+    # A missing version is no wrong version, and records without a key can't be listed.
+    assert sorted(map(tuple, found.collect())) == [("a", 7, "bad_version", "WARC/9", 1), ("b", 7, "bad_version", "WARC/8", 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
