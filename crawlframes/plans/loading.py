@@ -2,10 +2,11 @@
 upsert of records keyed by record identifier.
 
 Both write only through Spark's writers.  The batch loader assigns every
-listed file to a hash bucket and rewrites whole buckets with dynamic
-partition overwrite, then records the bucket's files in a ledger; a restart
-skips buckets whose files are all in the ledger and rewrites any other bucket
-completely, so a stop at any point leaves no row twice and none missing.
+listed file to a hash bucket.  It first lists the invalid records of all buckets
+to load, then rewrites whole buckets with dynamic partition overwrite and
+records their files in a ledger; a restart skips buckets whose files are all in
+the ledger and rewrites any other bucket completely, so a stop at any point
+leaves no row twice and none missing.
 """
 
 from __future__ import annotations
@@ -78,6 +79,10 @@ def load_archives(spark: SparkSession, listing: DataFrame, records_by_kind: dict
         pending = files
     todo = sorted(r[0] for r in pending.select("load_bucket").distinct().collect())
     records = tagged_records(records_by_kind)
+    if todo:
+        # Headers alone tell which records are invalid, so one pass serves all waves. A restart lists those of its own buckets again.
+        quarantined(records, files.where(F.col("load_bucket").isin(*todo)), extra=["load_bucket"]).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("load_bucket").parquet(quarantine_path)
     for i in range(0, len(todo), buckets_per_wave):
         wave = todo[i:i + buckets_per_wave]
         wave_files = files.where(F.col("load_bucket").isin(*wave))
@@ -85,9 +90,6 @@ def load_archives(spark: SparkSession, listing: DataFrame, records_by_kind: dict
         rows.select(*TABLE_COLUMNS, "load_bucket").write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("crawl", "kind", "load_bucket") \
             .parquet(table_path)
-        bad = quarantined(records, wave_files, extra=["load_bucket"])
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_bucket") \
-            .parquet(quarantine_path)
         wave_files.select("file_path", "load_bucket").write.mode("append").parquet(ledger_path)
     return read_loaded(spark, table_path)
 

@@ -1,8 +1,10 @@
 """The batch loader where there is little or nothing to load, and where there are many crawls."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from crawlframes.operators.records import KEY
+from crawlframes.plans import loading
 from crawlframes.plans.loading import KINDS, TABLE_COLUMNS, load_archives, quarantined, table_rows
 from crawlframes.sources.tables import read_listing, read_records
 
@@ -55,3 +57,27 @@ def test_quarantine_is_found_in_one_pass(spark, tmp_path):
     # A missing version is no wrong version, and records without a key can't be listed.
     assert sorted(map(tuple, found.collect())) == [("a", 7, "bad_version", "WARC/9", 1), ("b", 7, "bad_version", "WARC/8", 2)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_one_quarantine_pass_serves_all_waves_also_after_a_stop(spark, tmp_path, monkeypatch):
+    rows = [(f"file-{i}", at, version) for i in range(6) for at, version in ((0, "WARC/1.0"), (7, "WARC/9"))]
+    records = made_up_records(spark, rows)
+    listing = spark.createDataFrame([(f"file-{i}", "warc", "one", 0) for i in range(6)], "file_path string, kind string, crawl string, segment int")
+    passes, waves, find, write = [], [], loading.quarantined, loading.table_rows
+
+    def stopping(*args, **more):
+        waves.append(args)
+        if len(waves) == 2:
+            raise InterruptedError
+        return write(*args, **more)
+
+    monkeypatch.setattr(loading, "quarantined", lambda *args, **more: passes.append(args) or find(*args, **more))
+    monkeypatch.setattr(loading, "table_rows", stopping)
+    load = lambda: load_archives(spark, listing, {"warc": records}, f"{tmp_path}/table", f"{tmp_path}/quarantine", buckets_per_wave=2)
+    with pytest.raises(InterruptedError):
+        load()
+    loaded = load()
+    assert sorted(map(tuple, loaded.select(*KEY).collect())) == [(f"file-{i}", 0) for i in range(6)]
+    bad = spark.read.parquet(f"{tmp_path}/quarantine").select(*KEY)
+    assert sorted(map(tuple, bad.collect())) == [(f"file-{i}", 7) for i in range(6)]
+    assert len(passes) == 2 < len(waves)  # one for each call
