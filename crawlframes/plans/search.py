archive_search: tasks that list words hold a million of them, so they no longer spill

Symptom: Building the word index spilled to disk, since a task took 64 MB of compressed texts and held every word row made of them until it had written its shuffle file.
Evidence: On 264,400 texts (0.69 GB, 6 cores, 5.4 GB heap) 13 tasks spilled 1,778 MB and used up to 639 MB each.
Fix: The number of words, known from the index's own list of documents, sets how many tasks list them and how many files hold the lists. Each part of a list has a task of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 865 -> 876 s, shuffle 2.88 -> 2.91 GB, spill 1.53 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1041 -> 151 MB; at 6 GB of input CPU 4020 -> 3956 s, shuffle 17.71 -> 18.19 GB, spill 0.55 -> 0.00 GB, read 5.49 -> 5.65 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1041 -> 271 MB; with hot keys, at 1 GB of input CPU 903 -> 900 s, shuffle 2.88 -> 2.91 GB, spill 1.53 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1041 -> 151 MB.

@@ -12,8 +12,10 @@ from crawlframes.plans.loading import work_folder
 from crawlframes.plans.text import WORD, corpus, simple_lower, with_words, words_by_text
 from crawlframes.sources.tables import read_records
 
-#: Folders of words in an index, and files in each, so that a frequent word's list is written by many tasks.
+#: Folders of words in an index, and the fewest files in each, so that a frequent word's list is written by many tasks.
 WORD_FOLDERS, FILES = 32, 8
+#: Words of the texts that one task lists, on average; a word of a text takes some 150 bytes there, however often the text repeats it.
+WORDS_PER_TASK = 1_000_000
 SAMPLE_QUERIES = ("brug markt", "river market", "maison café", "Brücke über")
 
 
@@ -31,12 +33,17 @@ def write_word_index(wet_records: DataFrame, path: str) -> None:
     ``documents`` has each text's key, URI and number of words; ``words`` lists,
     for every word, the texts that hold it and how often.  It is sorted by word
     within folders of words, so a query reads little more than its own words' lists.
+    A text's list takes several times its own size, so the number of words sets the number of tasks.
     """
-    docs = with_words(corpus(wet_records)).withColumn("length", F.size("words"))
-    docs.select(*KEY, "warcTargetUri", "length").write.parquet(f"{path}/documents")
-    lists = words_by_text(docs, *KEY, "length")
-    (lists.withColumn("folder", word_folder(F.col("word")))
-     .repartition(WORD_FOLDERS * FILES, "folder", F.pmod(F.xxhash64(*KEY), F.lit(FILES)))
+    def texts(tasks: int | None = None) -> DataFrame:
+        return with_words(corpus(wet_records, tasks=tasks)).withColumn("length", F.size("words"))
+
+    texts().select(*KEY, "warcTargetUri", "length").write.parquet(f"{path}/documents")
+    words = wet_records.sparkSession.read.parquet(f"{path}/documents").agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, -(-words // WORDS_PER_TASK))
+    files = max(FILES, -(-tasks // WORD_FOLDERS))
+    lists = words_by_text(texts(tasks), *KEY, "length").withColumn("folder", word_folder(F.col("word")))
+    (lists.repartitionById(WORD_FOLDERS * files, (F.col("folder") * files + F.pmod(F.xxhash64(*KEY), F.lit(files))).cast("int"))
      .sortWithinPartitions("folder", "word").write.partitionBy("folder").parquet(f"{path}/words"))
 
 

@@ -14,11 +14,16 @@ from crawlframes.sources.tables import read_records
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-def corpus(wet_records: DataFrame, extra=()) -> DataFrame:
-    """Conversion records, one per record key, as ``(file_path, record_offset, warcTargetUri, text)``."""
+def corpus(wet_records: DataFrame, extra=(), tasks: int | None = None) -> DataFrame:
+    """Conversion records, one per record key, as ``(file_path, record_offset, warcTargetUri, text)``.
+
+    Spark deals texts to few tasks, by their size alone; give the number of ``tasks`` where much more is made of each text.
+    """
     df = scan(wet_records, ["warcType", "warcTargetUri", "warcBody"] + list(extra), keep=KEY)
-    return df.where(F.col("warcType") == "conversion").dropDuplicates(KEY) \
-        .withColumnRenamed("warcBody", "text")
+    df = df.where(F.col("warcType") == "conversion")
+    if tasks:
+        df = df.repartition(tasks, *KEY)
+    return df.dropDuplicates(KEY).withColumnRenamed("warcBody", "text")
 
 
 def simple_lower(text: F.Column) -> F.Column:

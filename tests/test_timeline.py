@@ -11,6 +11,7 @@ from crawlframes.functions import urls
 from crawlframes.functions.http import status_code
 from crawlframes.operators.records import KEY, scan
 from crawlframes.operators.timeline import nearest_in_time, with_previous
+from crawlframes.plans import search
 from crawlframes.plans.captures import capture_records
 from crawlframes.plans.link_rot import link_states
 from crawlframes.plans.links import resolved_links
@@ -105,6 +106,23 @@ def test_search_equals_scores_of_all_texts(spark, odd, tmp_path):
         assert {(r.query, r.rank, r.file_path, r.record_offset, r.score) for r in search_index(spark, f"{tmp_path}/index", queries).collect()} == expected
 
 
+def test_more_words_are_listed_by_more_tasks(spark, tmp_path, monkeypatch):
+    # Texts made up for the test: 400 of 20 words each, every one stored twice, and one without words.
+    head = F.array(*map(F.lit, ("WARC-Record-ID: <urn:made:up>", "WARC-Type: conversion", "WARC-Date: 2024-08-19T00:00:00Z")))
+    text = F.when(F.col("id") < 400, " ".join(f"word{i}" for i in range(20))).otherwise("")
+    wet = spark.range(802).withColumn("id", (F.col("id") / 2).cast("long")).select(
+        F.format_string("%d.wet", F.col("id") % 3).alias("file_path"), F.col("id").alias("record_offset"), F.lit("WARC/1.0").alias("warc_version"),
+        head.alias("header_lines"), text.cast("binary").alias("block"))
+    for name, value in (("WORD_FOLDERS", 2), ("FILES", 1), ("WORDS_PER_TASK", 1000)):
+        monkeypatch.setattr(search, name, value, raising=False)
+    write_word_index(wet, f"{tmp_path}/index")
+    lists = spark.read.parquet(f"{tmp_path}/index/words")
+    assert lists.count() == lists.select("word", *KEY).distinct().count() == 8000
+    assert spark.read.parquet(f"{tmp_path}/index/documents").count() == 401
+    assert lists.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 2000
+    assert corpus(wet, tasks=8).select(F.spark_partition_id()).distinct().count() == 8
+
+
 def test_words_are_counted_within_their_text(spark):
     texts = spark.createDataFrame([(1, "b a B, a-b"), (2, "a"), (3, ""), (4, None), (2, "a")], "id int, text string")
     lists = words_by_text(with_words(texts), "id")
